@@ -47,12 +47,12 @@ def trim_symbol(df: DataFrame) -> DataFrame:
     return df.withColumn("symbol", F.trim(F.col("symbol")))
 
 
-def clean_bars(loaded: DataFrame) -> DataFrame:
-    """Drop incomplete rows, type the date, trim the symbol."""
+def clean_bars(loaded: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Drop incomplete rows, type the date, trim the symbol (``carry`` columns pass through)."""
     return (
         loaded.filter(is_complete())
         .withColumns({"date": dmy_date(F.col("date")), "symbol": F.trim(F.col("symbol"))})
-        .select(*LOADED_COLUMNS)
+        .select(*LOADED_COLUMNS, *carry)
     )
 
 

@@ -35,6 +35,30 @@ def minute_start(ts: str = "trade_ts") -> Column:
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: str = "trade_ts") -> Column:
+    """A timestamp without time zone as the instant with the same UTC wall clock.
+
+    Event-time watermarks and windows need a TIMESTAMP; reading the wall
+    clock as UTC keeps days and minutes aligned with the wall clock and
+    involves no session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), F.col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_wall_clock(instant: Column) -> Column:
+    """Inverse of :func:`wall_clock_instant`: back to a timestamp without time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def instant_date(instant: Column) -> Column:
+    """Calendar date of an instant made by :func:`wall_clock_instant`."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def dedupe_prints(prints: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per ``print_id``: the copy received first (ties broken by the other columns).
 

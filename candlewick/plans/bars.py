@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import indicators as ind
 from candlewick.functions.cells import dmy_date
-from candlewick.operators import cleaning, features
+from candlewick.operators import cleaning, features, recursive
 from candlewick.sources.bar_files import decoded_symbol, load_bar_lines, symbol_from_path
 from candlewick.sources.etf_files import load_etf_lines
 from candlewick.sources.tables import read_table
@@ -238,3 +238,11 @@ def strict_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
         cleaning.strict_reason(lines).alias("reason"),
     ).select("file_path", "line_no", "symbol", "reason")
 
+
+
+def recursive_ema(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
+    return recursive.recursive_ema(clean_bars(spark, tables_dir), n)
+
+
+def textbook_macd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recursive.textbook_macd(clean_bars(spark, tables_dir))

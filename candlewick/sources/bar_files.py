@@ -63,12 +63,13 @@ def decoded_symbol(path: str | Column) -> Column:
     return F.trim(stem)
 
 
-def load_bar_lines(lines: DataFrame) -> DataFrame:
+def load_bar_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed bars from raw lines: one row per line, none dropped.
 
     ``lines`` has ``file_path``, ``line_no``, ``date`` and the six numeric
     cells as text.  ``date`` stays text; numbers become doubles (NULL for
-    anything that is not a number).
+    anything that is not a number).  Columns named in ``carry`` (such as
+    ``file_mtime``) are passed through after the bar columns.
     """
     return lines.select(
         symbol_from_path("file_path").alias("symbol"),
@@ -76,6 +77,7 @@ def load_bar_lines(lines: DataFrame) -> DataFrame:
         *[decimal_cell(F.col(c).cast("string")).alias(c) for c in BAR_NUMBERS],
         F.col("file_path"),
         F.col("line_no").cast("int").alias("line_no"),
+        *[F.col(c) for c in carry],
     )
 
 
