@@ -118,12 +118,16 @@ def hard_auc_evaluator() -> BinaryClassificationEvaluator:
 
 def _grid_rows(spark: SparkSession, est: LinearSVC, grid: list, metrics: list[float]) -> DataFrame:
     best = max(range(len(metrics)), key=lambda i: metrics[i])
+
+    def value(pm, param):
+        return pm.get(param, est.getOrDefault(param))
+
     rows = [
         (
-            float(pm[est.regParam]),
-            int(pm[est.maxIter]),
-            float(pm[est.tol]),
-            bool(pm[est.fitIntercept]),
+            float(value(pm, est.regParam)),
+            int(value(pm, est.maxIter)),
+            float(value(pm, est.tol)),
+            bool(value(pm, est.fitIntercept)),
             float(metrics[i]),
             i == best,
         )
