@@ -24,6 +24,7 @@ raw files.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 
 from candlewick import session
 from candlewick.operators import model as M
+from candlewick.operators import per_symbol
 from candlewick.operators.features import MODEL_FEATURES
 from candlewick.plans.bars import bar_features
 
@@ -177,6 +179,62 @@ def tune_svm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def walk_forward_folds(train: DataFrame, folds: int = FOLDS) -> list[tuple[DataFrame, DataFrame]]:
+    """Time-ordered folds: fold ``i`` trains on dates before cut ``i`` and validates up to cut ``i + 1``.
+
+    The cuts are date quantiles of the training rows (one approximate
+    quantile job), so every validation block follows all of its training rows.
+    """
+    day = F.unix_date("date")
+    dated = train.filter(F.col("date").isNotNull()).withColumn("_day", day)
+    probs = [i / (folds + 1) for i in range(1, folds + 1)]
+    cuts = dated.approxQuantile("_day", probs, 1e-4)
+    bounds = list(cuts) + [float("inf")]
+    out = []
+    for i in range(folds):
+        fit_rows = dated.filter(F.col("_day") < F.lit(bounds[i]))
+        check_rows = dated.filter((F.col("_day") >= F.lit(bounds[i])) & (F.col("_day") < F.lit(bounds[i + 1])))
+        out.append((fit_rows, check_rows))
+    return out
+
+
+def walk_forward_tune(spark: SparkSession, train: DataFrame, folds: int = FOLDS, grid_builder=svm_grid):
+    """Grid search scored on walk-forward folds; returns (per-setting rows, best model refitted on all rows)."""
+    est = M.svm()
+    grid = grid_builder(est)
+    fold_data = walk_forward_folds(train, folds)
+    evaluator = hard_auc_evaluator()
+
+    def run(task):
+        fi, gi = task
+        fit_rows, check_rows = fold_data[fi]
+        model = est.copy(grid[gi]).fit(fit_rows)
+        return gi, evaluator.evaluate(model.transform(check_rows))
+
+    tasks = [(fi, gi) for fi in range(len(fold_data)) for gi in range(len(grid))]
+    sums = [0.0] * len(grid)
+    with ThreadPoolExecutor(max_workers=_parallelism(spark)) as pool:
+        for gi, metric in pool.map(run, tasks):
+            sums[gi] += metric
+    metrics = [v / len(fold_data) for v in sums]
+    rows = _grid_rows(spark, est, grid, metrics)
+    best = max(range(len(grid)), key=lambda i: metrics[i])
+    return rows, est.copy(grid[best]).fit(train)
+
+
+def walk_forward_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean walk-forward metric of each of the 54 settings, with the best one marked."""
+    train = _stored(scaled_side(spark, tables_dir, "train"))
+    rows, _best = walk_forward_tune(spark, train)
+    return rows
+
+
+def per_symbol_direction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tuned and evaluated linear SVM per instrument, fitted inside Spark tasks."""
+    rows = assembled_with_side(spark, tables_dir)
+    return per_symbol.per_symbol_models(rows)
+
+
 # --- end-to-end ---------------------------------------------------------------
 
 
