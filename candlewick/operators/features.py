@@ -11,9 +11,10 @@ the frames and therefore the values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick import session
 from candlewick.functions import indicators as ind
 from candlewick.functions.series import DAILY, SeriesSpec
 
@@ -74,13 +75,15 @@ def _staged_columns(
     roc_n: int | None = None,
     atr_n: int | None = None,
     stoch_n: int | None = None,
+    mean_to_date=None,
 ) -> tuple[dict, dict, dict]:
     """Three column stages: lags, window aggregates, and the finishing projection.
 
     Each distinct window aggregate appears once (the expanding mean feeds all
     four blend EMAs, one mean and one deviation feed the bands), so Spark
     evaluates it once per row.  Names of the finished columns carry the
-    periods, except the period-free Bollinger columns.
+    periods, except the period-free Bollinger columns.  ``mean_to_date``
+    replaces the expanding-mean window when the caller has it precomputed.
     """
     short, long, signal = macd
     bb_n, bb_k = bands
@@ -91,7 +94,7 @@ def _staged_columns(
     pv, v = ind.weighted_sums(vwap_n, series=series)
     aggs = {
         f"sma_{sma_n}": ind.sma(sma_n, series=series),
-        "_mean_to_date": ind.expanding_mean(series=series),
+        "_mean_to_date": ind.expanding_mean(series=series) if mean_to_date is None else mean_to_date,
         "_gain": g,
         "_loss": lo,
         "_pv": pv,
@@ -139,6 +142,91 @@ def _apply_stages(df: DataFrame, series: SeriesSpec, keep: tuple[str, ...], **pa
     return staged.select(*keep, *[c.alias(name) for name, c in finish.items()])
 
 
+# Rows a frame or lag may reach back: the widest frame is 20 rows (19 before).
+LOOKBACK = 19
+CHUNK_ROWS = 200_000
+
+
+def _chunked(clean: DataFrame, series: SeriesSpec, chunk_rows: int, lookback: int) -> tuple[DataFrame, SeriesSpec]:
+    """Rows of each series cut into chunks of about ``chunk_rows`` positions, with halos.
+
+    Positions come from per-(series, first order value) counts, so a series
+    of any length is cut without sorting it in one task: per-date aggregates
+    are bounded by the calendar, not by the rows sharing a symbol.  A date's
+    rows stay in one chunk.  Every row whose position lies within
+    ``lookback`` positions before a later chunk's first row is copied into
+    that chunk as a halo row (``_halo``), so each frame and lag of a non-halo
+    row sees exactly the rows it would see in the whole series.  Also
+    attaches ``_mean_to_date``, the mean close of all rows dated on or before
+    the row's date.
+    """
+    keys = list(series.keys)
+    t = series.order[0]
+    # NULL first-order values form one group that sorts first; the key is
+    # made non-NULL so joins on it are plain equi-joins.
+    placeholder = F.lit("1970-01-01").cast(clean.schema[t].dataType)
+    marked = clean.withColumns({"_tnull": F.col(t).isNull(), "_tkey": F.coalesce(F.col(t), placeholder)})
+    group = keys + ["_tnull", "_tkey"]
+    per_t = marked.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), F.sum("close").alias("_s"))
+    along = Window.partitionBy(*keys).orderBy(F.col("_tnull").desc(), F.col("_tkey").asc())
+    upto = along.rowsBetween(Window.unboundedPreceding, 0)
+    per_t = per_t.select(
+        *group,
+        (F.sum("_n").over(upto) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(upto).alias("_end"),
+        (F.sum("_s").over(upto) / F.sum("_n").over(upto)).alias("_mean_to_date"),
+    ).withColumn("_chunk", F.floor(F.col("_before") / F.lit(chunk_rows)))
+    # One row per (series, date): small next to the rows, and used four
+    # times below, so it is computed once and stored in the shared folder.
+    session.ensure_checkpoint_dir(clean.sparkSession)
+    per_t = per_t.checkpoint(eager=True)
+    starts = per_t.groupBy(*keys, "_chunk").agg(F.min("_before").alias("_start"))
+    # Chunks whose first position may lie within `lookback` rows after this date.
+    last = F.floor((F.col("_end") + F.lit(lookback - 1)) / F.lit(chunk_rows))
+    targets = F.when(last > F.col("_chunk"), F.sequence(F.col("_chunk") + 1, last)).otherwise(F.array().cast("array<bigint>"))
+    halo = (
+        per_t.select(*group, "_end", F.explode(targets).alias("_chunk"))
+        .join(starts, keys + ["_chunk"])
+        .filter(F.col("_end") > F.col("_start") - F.lit(lookback))
+        .select(*group, F.col("_chunk").alias("_part"), F.lit(True).alias("_halo"))
+    )
+    own = per_t.select(*group, F.col("_chunk").alias("_part"), F.lit(False).alias("_halo"))
+    parts = own.unionByName(halo).join(per_t.select(*group, "_mean_to_date"), group)
+    rows = marked.join(parts, group).drop("_tnull", "_tkey")
+    return rows, SeriesSpec(keys=tuple(keys) + ("_part",), order=series.order)
+
+
+def add_features_split(
+    clean: DataFrame,
+    series: SeriesSpec = DAILY,
+    *,
+    roc_n: int = 10,
+    atr_n: int = 14,
+    stoch_n: int = 14,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """:func:`add_features` with long series cut into chunks, for skewed inputs.
+
+    Same rows and values as :func:`add_features` (up to floating-point
+    rounding of the expanding mean, which is summed per date first); the
+    window work of one series is spread over ``ceil(rows / chunk_rows)``
+    tasks instead of one.
+    """
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be positive")
+    rows, chunk_series = _chunked(clean, series, chunk_rows, LOOKBACK)
+    out = _apply_stages(
+        rows,
+        chunk_series,
+        tuple(clean.columns) + ("_halo",),
+        roc_n=roc_n,
+        atr_n=atr_n,
+        stoch_n=stoch_n,
+        mean_to_date=F.col("_mean_to_date"),
+    )
+    return out.filter(~F.col("_halo")).drop("_halo")
+
+
 def indicator_bundle(clean: DataFrame, series: SeriesSpec = DAILY) -> DataFrame:
     """Keys, close and the standard bundle (no label, ROC, ATR or stochastic)."""
     keys = tuple(series.keys) + tuple(c for c in KEY_COLUMNS if c not in series.keys)
@@ -164,9 +252,15 @@ def add_features(
     )
 
 
-def bar_features(clean: DataFrame) -> DataFrame:
-    """The labelled feature table of daily bars, in its documented column order."""
-    return add_features(clean).select(*KEY_COLUMNS, *BAR_COLUMNS, *FEATURE_COLUMNS)
+def bar_features(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The labelled feature table of daily bars, in its documented column order.
+
+    Uses :func:`add_features_split`, so a series holding a large share of
+    all rows (for example every file whose name yields the empty symbol)
+    is spread over many tasks.
+    """
+    out = add_features_split(clean, chunk_rows=chunk_rows)
+    return out.select(*KEY_COLUMNS, *BAR_COLUMNS, *FEATURE_COLUMNS)
 
 
 def first_bars(features: DataFrame, n: int = 20) -> DataFrame:

@@ -46,7 +46,12 @@ FOLDS = 5
 
 
 def _parallelism(spark: SparkSession) -> int:
-    return max(1, min(16, spark.sparkContext.defaultParallelism))
+    """Concurrent model fits during tuning.
+
+    Each fit is a sequence of small aggregation jobs, so running a few more
+    fits than there are cores keeps the executors busy between jobs.
+    """
+    return max(2, min(16, 2 * spark.sparkContext.defaultParallelism))
 
 
 def _stored(df: DataFrame) -> DataFrame:

@@ -166,3 +166,20 @@ def test_minute_series_spec(spark):
     out = features.add_features(df, SeriesSpec(order=("minute_start",))).orderBy("minute_start").collect()
     assert [r["label"] for r in out] == [0, 1, 1, 1, 1]
     assert out[-1]["sma_15"] == pytest.approx(12.0)
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 2, 5])
+def test_chunked_series_give_the_same_features(spark, bars, chunk_rows):
+    # Repeated lines and an undated line make ties and a NULL-date group.
+    extra = bars.filter("symbol = 'AAA'").limit(3).withColumn("line_no", F.col("line_no") + 100)
+    undated = bars.filter("symbol = 'AAA'").limit(1).withColumns({"date": F.lit(None).cast("date"), "line_no": F.lit(200)})
+    data = bars.unionByName(extra).unionByName(undated)
+    whole = features.add_features(data)
+    split = features.add_features_split(data, chunk_rows=chunk_rows).select(*whole.columns)
+    a = {(r["file_path"], r["line_no"]): r.asDict() for r in whole.collect()}
+    b = {(r["file_path"], r["line_no"]): r.asDict() for r in split.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for c, v in a[k].items():
+            w = b[k][c]
+            assert (v is None and w is None) or v == w or (isinstance(v, float) and math.isclose(v, w, rel_tol=1e-12)), (k, c)

@@ -7,11 +7,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_table_uses_one_shuffle_and_no_python(spark, sf_small):
+def test_indicator_windows_share_one_shuffle_and_no_python(spark, sf_small):
+    from candlewick.operators import features
     from candlewick.plans import bars
 
-    plan = _plan(bars.bar_features(spark, sf_small))
+    plan = _plan(features.add_features(bars.clean_bars(spark, sf_small)))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_feature_table_shuffles_rows_once_by_series_chunk(spark, sf_small):
+    from candlewick.plans import bars
+
+    plan = _plan(bars.bar_features(spark, sf_small))
+    row_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(symbol" in line and "_part" in line]
+    assert len(row_shuffles) == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
