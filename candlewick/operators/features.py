@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick import session
 from candlewick.functions import indicators as ind
 from candlewick.functions.series import DAILY, SeriesSpec
 
@@ -153,12 +152,17 @@ def _chunked(clean: DataFrame, series: SeriesSpec, chunk_rows: int, lookback: in
     Positions come from per-(series, first order value) counts, so a series
     of any length is cut without sorting it in one task: per-date aggregates
     are bounded by the calendar, not by the rows sharing a symbol.  A date's
-    rows stay in one chunk.  Every row whose position lies within
-    ``lookback`` positions before a later chunk's first row is copied into
-    that chunk as a halo row (``_halo``), so each frame and lag of a non-halo
-    row sees exactly the rows it would see in the whole series.  Also
-    attaches ``_mean_to_date``, the mean close of all rows dated on or before
-    the row's date.
+    rows stay in one chunk, and chunk ``j`` holds the dates whose first
+    position lies in ``[j * chunk_rows, (j + 1) * chunk_rows)``.
+
+    A date is also copied, as halo rows (``_halo``), into every later chunk
+    ``j`` whose range starts less than ``lookback`` positions after the
+    date's last row.  Those copies are a contiguous run of rows just before
+    the chunk and cover at least the ``lookback`` rows before its first row,
+    so each frame and lag of a non-halo row sees exactly the rows it would
+    see in the whole series; a date lands in at most ``lookback`` extra
+    chunks.  Also attaches ``_mean_to_date``, the mean close of all rows
+    dated on or before the row's date.
     """
     keys = list(series.keys)
     t = series.order[0]
@@ -176,23 +180,16 @@ def _chunked(clean: DataFrame, series: SeriesSpec, chunk_rows: int, lookback: in
         F.sum("_n").over(upto).alias("_end"),
         (F.sum("_s").over(upto) / F.sum("_n").over(upto)).alias("_mean_to_date"),
     ).withColumn("_chunk", F.floor(F.col("_before") / F.lit(chunk_rows)))
-    # One row per (series, date): small next to the rows, and used four
-    # times below, so it is computed once and stored in the shared folder.
-    session.ensure_checkpoint_dir(clean.sparkSession)
-    per_t = per_t.checkpoint(eager=True)
-    starts = per_t.groupBy(*keys, "_chunk").agg(F.min("_before").alias("_start"))
-    # Chunks whose first position may lie within `lookback` rows after this date.
+    per_t = per_t.withColumn("_chunks", F.collect_set("_chunk").over(Window.partitionBy(*keys)))
     last = F.floor((F.col("_end") + F.lit(lookback - 1)) / F.lit(chunk_rows))
-    targets = F.when(last > F.col("_chunk"), F.sequence(F.col("_chunk") + 1, last)).otherwise(F.array().cast("array<bigint>"))
-    halo = (
-        per_t.select(*group, "_end", F.explode(targets).alias("_chunk"))
-        .join(starts, keys + ["_chunk"])
-        .filter(F.col("_end") > F.col("_start") - F.lit(lookback))
-        .select(*group, F.col("_chunk").alias("_part"), F.lit(True).alias("_halo"))
-    )
-    own = per_t.select(*group, F.col("_chunk").alias("_part"), F.lit(False).alias("_halo"))
-    parts = own.unionByName(halo).join(per_t.select(*group, "_mean_to_date"), group)
-    rows = marked.join(parts, group).drop("_tnull", "_tkey")
+    later = F.when(last > F.col("_chunk"), F.array_intersect(F.sequence(F.col("_chunk") + 1, last), F.col("_chunks")))
+    parts = per_t.select(
+        *group,
+        "_mean_to_date",
+        "_chunk",
+        F.explode(F.concat(F.array("_chunk"), F.coalesce(later, F.array().cast("array<bigint>")))).alias("_part"),
+    ).withColumn("_halo", F.col("_part") != F.col("_chunk"))
+    rows = marked.join(parts.drop("_chunk"), group).drop("_tnull", "_tkey")
     return rows, SeriesSpec(keys=tuple(keys) + ("_part",), order=series.order)
 
 

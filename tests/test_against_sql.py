@@ -62,3 +62,16 @@ CASES = [
 def test_job_matches_sql(spark, sf_mid, name, job, sql, key):
     n = assert_same_rows(job(spark, sf_mid), sql, sf_mid, key)
     assert n > 0 or name in ("bars_outside_listing",)
+
+
+ODD_CASES = [c for c in CASES if c[0] in ("clean_bars", "bar_features", "duplicate_bar_keys", "symbol_coverage_report", "top_movers")]
+
+
+@pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, name, job, sql, key):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    assert assert_same_rows(job(spark, odd), sql, odd, key) > 0
