@@ -330,8 +330,3 @@ AUC_HARD = f"""WITH {FEATURES_CTE}, s AS (
 SELECT CASE WHEN tp + fn = 0 THEN 0e0 WHEN tn + fp = 0 THEN 1e0 ELSE (tp / (tp + fn) + tn / (tn + fp)) / 2e0 END AS auc_hard,
        n_rows
 FROM s"""
-
-# A feature table kept current from delivered files ends equal to the feature
-# table computed once over all current lines.
-INCREMENTAL_FEATURE_REFRESH = f"""WITH {FEATURES_CTE}
-SELECT {SUMMARY} FROM features"""
