@@ -53,7 +53,11 @@ def approx_print_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def minute_bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The label and the ten model features over one-minute bars, frames counting bars."""
+    """The label and the ten model features over one-minute bars, frames counting bars.
+
+    Series are cut into chunks as for daily bars, so a heavily traded
+    symbol's minute series spreads over many tasks.
+    """
     bars = minute_bars_from_prints(spark, tables_dir).select(
         "symbol",
         "minute_start",
@@ -64,4 +68,4 @@ def minute_bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "close",
         F.col("close").alias("adj_close"),
     )
-    return features.add_features(bars, MINUTE_SERIES).select(*MINUTE_FEATURE_COLUMNS)
+    return features.add_features_split(bars, MINUTE_SERIES).select(*MINUTE_FEATURE_COLUMNS)
