@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily-bar jobs in :mod:`candlewick.plans.bars`.
+"""SQL (DuckDB dialect) stating what the daily-bar jobs return, for the jobs in :mod:`candlewick.plans.bars`.
 
 Each constant states in plain SQL what the job of the same name returns, over
 the stored tables registered as views under their names.  The tests run these

@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the trade-print jobs in :mod:`candlewick.plans.prints`.
+"""SQL (DuckDB dialect) stating what the trade-print jobs return,
+for the jobs in :mod:`candlewick.plans.prints`.
 
 Tests run each statement in DuckDB over the stored tables and compare it
 with the Spark job of the same name.

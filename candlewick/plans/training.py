@@ -1,6 +1,6 @@
 """Direction-model jobs: split, assemble, scale, fit, tune, score, evaluate and persist.
 
-The end-to-end job (:func:`train_direction_model`) follows the original
+The end-to-end job (:func:`train_direction_model`) runs the direction-model
 workflow step by step:
 
 1. load, clean, label and featurize the bars;

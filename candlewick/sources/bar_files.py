@@ -33,7 +33,7 @@ BAR_CSV_SCHEMA = T.StructType(
 )
 
 # Symbol of a bar file: the file name before ".csv", matched case-sensitively
-# on the file's URI path.  The same pattern the original loader applied.
+# on the file's URI path (a space there is written %20).
 SYMBOL_PATTERN = r".*/([^/]+)\.csv"
 
 LOADED_COLUMNS = ("symbol", "date") + BAR_NUMBERS + ("file_path", "line_no")
