@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from candlewick.plans import bars, bars_sql, reports, training
+from candlewick.plans import bars, bars_sql, reports, tables, training
 from tests.conftest import assert_same_rows
 
 LINE = ["file_path", "line_no"]
@@ -55,6 +55,8 @@ CASES = [
     ("bars_outside_listing", reports.bars_outside_listing, bars_sql.BARS_OUTSIDE_LISTING, LINE),
     ("date_cutoff_split", reports.date_cutoff_split, bars_sql.DATE_CUTOFF_SPLIT, LINE),
     ("auc_hard", training.auc_hard, bars_sql.AUC_HARD, ["n_rows"]),
+    ("write_feature_table", tables.write_feature_table, bars_sql.WRITE_FEATURE_TABLE, LINE),
+    ("quarantine_bad_bar_lines", tables.quarantine_bad_bar_lines, bars_sql.QUARANTINE_BAD_BAR_LINES, LINE),
 ]
 
 
