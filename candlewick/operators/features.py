@@ -1,9 +1,15 @@
 """The labelled feature table: clean bars plus the direction label and indicators.
 
 All columns are window expressions over one series spec, added in two
-``withColumns`` steps (lags first, because window functions cannot nest).
-Spark therefore plans one exchange on the series keys and one sort for the
-whole table, and every step stays in built-in, code-generated expressions.
+``withColumns`` steps (lags first, because window functions cannot nest),
+then finished in one projection.  Every distinct window aggregate appears
+once, all windows share one exchange and one sort, and every step stays in
+built-in, code-generated expressions.
+
+:func:`add_features` partitions the windows by series.
+:func:`add_features_split` (used by :func:`bar_features`) first cuts each
+series into chunks of consecutive positions with exact halo rows, so no
+series, however many rows it holds, is processed by a single task.
 
 Indicators are computed before any row filter: filtering first would change
 the frames and therefore the values.
