@@ -330,3 +330,25 @@ AUC_HARD = f"""WITH {FEATURES_CTE}, s AS (
 SELECT CASE WHEN tp + fn = 0 THEN 0e0 WHEN tn + fp = 0 THEN 1e0 ELSE (tp / (tp + fn) + tn / (tn + fp)) / 2e0 END AS auc_hard,
        n_rows
 FROM s"""
+
+ASSEMBLE_FEATURES = f"""WITH {FEATURES_CTE}
+SELECT file_path, line_no, symbol, date, label, [{_MODEL}] AS features FROM features WHERE {ASSEMBLABLE}"""
+
+FEATURE_SUMMARY_STATS = f"""WITH {FEATURES_CTE}, a AS (SELECT * FROM features WHERE {ASSEMBLABLE})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST({i + 1} AS INTEGER) AS position, count({c}) AS n, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max FROM a"
+    for i, c in enumerate(_MODEL.split(", "))
+)
+
+_CELLS = ("low", "open", "volume", "high", "close", "adj_close")
+_TYPED = {c: _cell(c).rsplit(" AS ", 1)[0] for c in _CELLS}
+
+STRICT_BAR_LOAD = f"""SELECT file_path, line_no, {SYMBOL} AS symbol,
+       CASE WHEN {SYMBOL} = '' THEN 'bad_file_name'
+            WHEN date = 'Date' THEN 'header_line'
+            WHEN {" OR ".join(f"{c} IS NULL" for c in _CELLS)} THEN 'short_line'
+            WHEN {" OR ".join(f"({_TYPED[c]}) IS NULL OR isnan({_TYPED[c]})" for c in _CELLS)} THEN 'bad_number'
+            WHEN {DMY.format(c='date')} IS NULL THEN 'bad_date'
+            ELSE 'ok' END AS reason
+FROM bar_lines"""

@@ -52,3 +52,6 @@ SELECT d.symbol, CAST(d.trade_ts AS DATE) AS date, count(*) AS n_prints,
        sum(c.extra) AS n_replayed
 FROM deduped d JOIN copies c USING (print_id)
 GROUP BY d.symbol, CAST(d.trade_ts AS DATE)"""
+
+EXPORT_BAR_FILES = f"""WITH bars AS ({DAILY_BARS_FROM_PRINTS})
+SELECT symbol, date, low, open, CAST(volume AS DOUBLE) AS volume, high, close, close AS adj_close FROM bars"""

@@ -57,6 +57,9 @@ CASES = [
     ("auc_hard", training.auc_hard, bars_sql.AUC_HARD, ["n_rows"]),
     ("write_feature_table", tables.write_feature_table, bars_sql.WRITE_FEATURE_TABLE, LINE),
     ("quarantine_bad_bar_lines", tables.quarantine_bad_bar_lines, bars_sql.QUARANTINE_BAD_BAR_LINES, LINE),
+    ("assemble_features", training.assemble_features, bars_sql.ASSEMBLE_FEATURES, LINE),
+    ("feature_summary_stats", training.feature_summary_stats, bars_sql.FEATURE_SUMMARY_STATS, ["feature"]),
+    ("strict_bar_load", tables.strict_bar_load, bars_sql.STRICT_BAR_LOAD, LINE),
 ]
 
 

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from candlewick.plans import prints, prints_sql
+from candlewick.plans import prints, prints_sql, tables
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     ("intraday_vwap", prints.intraday_vwap, prints_sql.INTRADAY_VWAP, ["symbol", "date"]),
     ("venue_share", prints.venue_share, prints_sql.VENUE_SHARE, ["symbol", "date", "venue"]),
     ("late_print_report", prints.late_print_report, prints_sql.LATE_PRINT_REPORT, ["symbol", "date"]),
+    ("export_bar_files", tables.export_bar_files, prints_sql.EXPORT_BAR_FILES, ["symbol", "date"]),
 ]
 
 
