@@ -47,14 +47,15 @@ def _with_copies(
     max_copies: int = 3,
     seed: int = 23,
     preference: str | None = None,
+    size: Column | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` packed as ``row``, with the columns that ``mixture_copies`` adds."""
     rows = docs.select(
         packed(docs).alias("row"),
         F.col("source"),
-        word_count().alias("size"),
+        (word_count() if size is None else size).alias("size"),
         F.col("doc_id").alias("id"),
-        unit_hash(F.lit(seed), F.col("doc_id"), F.col("text")).alias("draw"),
+        unit_hash(F.lit(seed), *(docs[c] for c, kind in docs.dtypes if "map<" not in kind)).alias("draw"),
         (F.col(preference).cast("double") if preference else F.lit(1.0)).alias("liking"),
     )
     sizes = rows.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("source_size"))
@@ -111,7 +112,9 @@ def mixture_copies(docs: DataFrame, **options) -> DataFrame:
     NULL text has no words, and a NULL or non-positive preference counts as 1.
     Reruns over the same rows agree.
 
-    Options: ``weights`` (5, 2, 1), ``max_copies`` (3), ``seed``, ``preference``.
+    Options: ``weights`` (5, 2, 1), ``max_copies`` (3), ``seed``,
+    ``preference``, and ``size``, a column that gives the words of a document
+    where they are known already.
     """
     added = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
     return unpacked(_with_copies(docs, **options), "row", **added)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import benchmark_passages
+from candlewick.llm.frames import settled
 from candlewick.llm.language import learn_languages
 from candlewick.llm.line_quality import learn_line_quality
-from candlewick.llm.mixing import mixture_copies
+from candlewick.llm.mixing import mixture_copies, word_count
 from candlewick.llm.ngram_quality import with_perplexity
 from candlewick.llm.sharding import interleaved_shards
 from candlewick.llm.simhash import near_duplicates
@@ -108,6 +109,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str, limit: float = 0.3)
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mixture of sources takes."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    taken = mixture_copies(docs, weights=(5, 2, 1), max_copies=3)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count().alias("words"))
+    taken = mixture_copies(settled(docs, "document_words"), weights=(5, 2, 1), max_copies=3, size=F.col("words"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
