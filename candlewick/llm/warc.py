@@ -20,6 +20,10 @@ from candlewick.llm.frames import settled
 #: How a gzip member with deflate data begins.
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
+#: Ranges are dealt to this many tasks at most; a task takes its ranges in turn.
+MAX_TASKS = 50_000
+#: Higher levels save little on web pages and take several times as long.
+LEVEL = 3
 FILES = "path string, n_bytes long, n_records long"
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -57,7 +61,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
             f"WARC-Refers-To: <urn:page:{refers_to}>",
         ]
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -200,6 +204,8 @@ def read_archives(files: DataFrame, range_bytes: int = 8 << 20, payloads: bool =
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
+    n_ranges = files.agg(F.sum(F.ceil(F.col("n_bytes") / range_bytes))).first()[0] or 1
     starts = files.where("n_bytes > 0").select("path", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(range_bytes))).alias("start"))
     ranges = starts.select("path", "start", (F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # a number of its own, as Spark would merge such small rows into one task
+    return ranges.repartition(min(int(n_ranges), MAX_TASKS), "path", "start").mapInArrow(read, RECORDS)
