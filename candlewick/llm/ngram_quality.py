@@ -129,26 +129,30 @@ class PerplexityModel:
         return perplexity(text)
 
 
-def learn_perplexity(trusted: DataFrame, alphabet_texts: int = 500) -> PerplexityModel | None:
-    """Train on the whole of ``trusted`` (column ``text``); None if it holds no text.
+def learn_perplexity(docs: DataFrame, trusted_ids: DataFrame, alphabet_texts: int = 500) -> PerplexityModel | None:
+    """Train on all texts of ``docs`` whose ``doc_id`` is in ``trusted_ids``; None if there is no text.
 
-    Only the choice of letters with a symbol of their own uses a bounded sample.
+    Only the choice of letters with a symbol of their own uses a bounded
+    sample.  Texts meet the ids by a shuffle at every size: the list of ids
+    grows with the corpus.
     """
-    texts = trusted.select("text", F.lit(1).alias("any"))
-    letters = alphabet([r.text for r in text_sample(texts, "any", alphabet_texts).collect()])
+    docs = docs.select("doc_id", "text")
+    sample = text_sample(docs, "any", alphabet_texts, trusted_ids.withColumn("any", F.lit(1)))
+    letters = alphabet([r.text for r in sample.collect()])
+    trusted = docs.join(trusted_ids.hint("shuffle_hash"), "doc_id").select("text")
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     table = ngram_counts(trusted, letters).toPandas()
     counts[table["code"].to_numpy()] = table["n"].to_numpy()
     if not counts.any():
         return None
     log2 = kneser_ney(counts)
-    return PerplexityModel(trusted.sparkSession, letters, log2, float(-(counts * log2.astype(float)).sum() / counts.sum()))
+    return PerplexityModel(docs.sparkSession, letters, log2, float(-(counts * log2.astype(float)).sum() / counts.sum()))
 
 
 def judged(docs: DataFrame, labels: DataFrame, slack: float = 2.0) -> DataFrame:
     """``docs`` packed as ``row``, with ``perplexity``, ``threshold`` and ``kept``."""
     trusted_ids = labels.where("quality = 1").select("doc_id").distinct()
-    model = learn_perplexity(docs.select("doc_id", "text").join(trusted_ids, "doc_id"))
+    model = learn_perplexity(docs, trusted_ids)
     rows = docs.select(packed(docs).alias("row"), "doc_id", "lang", "text")
     if model is None:
         nothing = F.lit(None).cast("double")
