@@ -98,7 +98,8 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             sums = np.array([weights[word_slots(t)].sum(dtype=float) for t in texts.to_pylist()], float)
-            return pa.array(1 / (1 + np.exp(-np.clip(sums + offset, -500, 500))))
+            with np.errstate(over="ignore"):
+                return pa.array(1 / (1 + np.exp(-sums - offset)))
 
         return score(text.cast("binary"))
 
