@@ -147,7 +147,7 @@ def _apply_stages(df: DataFrame, series: SeriesSpec, keep: tuple[str, ...], **pa
     return staged.select(*keep, *[c.alias(name) for name, c in finish.items()])
 
 
-# Rows a frame or lag may reach back: the widest frame is 20 rows (19 before).
+# Rows that the bundle's frames and lags reach back: the widest frame is 20 rows (19 before).
 LOOKBACK = 19
 CHUNK_ROWS = 200_000
 
@@ -217,7 +217,8 @@ def add_features_split(
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
-    rows, chunk_series = _chunked(clean, series, chunk_rows, LOOKBACK)
+    # the mean true range reads one close more than its frame has rows
+    rows, chunk_series = _chunked(clean, series, chunk_rows, max(LOOKBACK, roc_n, atr_n, stoch_n))
     out = _apply_stages(
         rows,
         chunk_series,

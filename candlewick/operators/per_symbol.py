@@ -9,8 +9,7 @@ validation slice, and scores the held-out rows.  Many symbols share a task,
 and a symbol's rows are bounded by its trading calendar.
 
 The solver minimizes the same objective as Spark's ``LinearSVC``: mean hinge
-loss plus ``regParam / 2 * |w|^2`` with an unpenalized intercept, using
-full-batch subgradient steps with iterate averaging.
+loss plus ``regParam / 2 * |w|^2`` with an unpenalized intercept.
 """
 
 from __future__ import annotations
@@ -30,25 +29,37 @@ RESULT_SCHEMA = (
 )
 
 
-def fit_hinge(x: np.ndarray, y01: np.ndarray, reg: float, iters: int = 300) -> tuple[np.ndarray, float]:
-    """Linear SVM weights and intercept by averaged subgradient descent."""
+def fit_hinge(x: np.ndarray, y01: np.ndarray, reg: float, widths: tuple[float, ...] = (1.0, 0.3, 0.1, 0.03, 0.01, 0.003)):
+    """Linear SVM weights and intercept by Newton steps on a smoothed hinge loss.
+
+    The corner of the loss is replaced by a parabola of the given width, made
+    narrower in turn, each fit starting from the last.  At the final width
+    the smoothed loss differs from the hinge by 0.0015 at most.
+    """
     n, d = x.shape
-    y = np.where(y01 > 0, 1.0, -1.0)
-    w = np.zeros(d)
-    b = 0.0
-    w_avg = np.zeros(d)
-    b_avg = 0.0
-    for t in range(1, iters + 1):
-        margin = y * (x @ w + b)
-        active = margin < 1.0
-        grad_w = reg * w - (y[active, None] * x[active]).sum(axis=0) / n
-        grad_b = -y[active].sum() / n
-        step = 1.0 / (reg * (t + 10.0))
-        w = w - step * grad_w
-        b = b - min(step, 1.0) * grad_b
-        w_avg += (w - w_avg) / t
-        b_avg += (b - b_avg) / t
-    return w_avg, b_avg
+    signs = np.where(y01 > 0, 1.0, -1.0)
+    rows = np.column_stack((x, np.ones(n))) * signs[:, None]
+    penalty = np.append(np.full(d, reg), 1e-8)
+    theta = np.zeros(d + 1)
+
+    def value(t: np.ndarray, h: float) -> float:
+        z = 1 - rows @ t
+        return np.where(z > h, z - h / 2, np.maximum(z, 0) ** 2 / (2 * h)).mean() + (penalty * t * t).sum() / 2
+
+    for h in widths:
+        for _ in range(50):
+            z = 1 - rows @ theta
+            slope = penalty * theta - np.clip(z / h, 0, 1) @ rows / n
+            bent = rows[(z > 0) & (z < h)]
+            curve = bent.T @ bent / (n * h) + np.diag(penalty + 1e-10)
+            move = np.linalg.solve(curve, slope)
+            step, now = 1.0, value(theta, h)
+            while step > 1e-8 and value(theta - step * move, h) > now - 1e-4 * step * (slope @ move):
+                step /= 2
+            if step <= 1e-8 or slope @ move < 1e-9:
+                break
+            theta = theta - step * move
+    return theta[:d], float(theta[d])
 
 
 def hard_auc(pred: np.ndarray, label: np.ndarray) -> float:
@@ -70,12 +81,14 @@ def _scale(train: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
 
 
 def per_symbol_models(
-    rows: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0), validation_share: float = 0.2
+    rows: DataFrame, reg_params: tuple[float, ...] = (0.01, 0.1, 1.0), validation_share: float = 0.2, min_rows: int = 10
 ) -> DataFrame:
     """Per symbol: tune ``regParam`` on the latest training rows, refit, and evaluate on test rows.
 
     ``rows`` has ``symbol``, ``date``, ``file_path``, ``line_no``, ``label``,
     ``features`` (array of doubles) and ``side`` (``train``/``test``).
+    An infinite feature counts as 0.  A symbol with fewer than ``min_rows``
+    training rows, or without a test row, keeps its row but gets no model.
     """
     regs = tuple(float(r) for r in reg_params)
 
@@ -92,7 +105,7 @@ def per_symbol_models(
             [(symbol, len(ytr), len(yte), None, None, None, None)],
             columns=["symbol", "n_train", "n_test", "reg_param", "validation_auc", "auc_hard", "accuracy"],
         )
-        if len(ytr) < 10 or len(yte) == 0:
+        if len(ytr) < min_rows or len(yte) == 0:
             return empty
         cut = int(len(ytr) * (1 - validation_share))
         fit_x, val_x = _scale(xtr[:cut], xtr[cut:])

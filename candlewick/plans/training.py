@@ -26,11 +26,11 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +38,7 @@ from candlewick import session
 from candlewick.operators import model as M
 from candlewick.operators import per_symbol
 from candlewick.operators.features import MODEL_FEATURES
-from candlewick.plans.bars import bar_features
+from candlewick.plans.bars import bar_features, forward_label
 
 SEED = 42
 TRAIN_RATIO = 0.7
@@ -100,7 +100,8 @@ def fit_base_svm(train_scaled: DataFrame) -> LinearSVCModel:
 
 def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the SVM fitted with the base settings on the scaled training side."""
-    train = _stored(scaled_side(spark, tables_dir, "train"))
+    rows = _stored(assembled_with_side(spark, tables_dir).filter(F.col("side") == "train"))
+    train = M.scale_by_own_stddev(rows)
     return M.coefficient_rows(spark, fit_base_svm(train))
 
 
@@ -118,11 +119,6 @@ def svm_grid(est: LinearSVC) -> list:
     )
 
 
-def hard_auc_evaluator() -> BinaryClassificationEvaluator:
-    """The tuning metric: ROC area with the 0/1 prediction as the score."""
-    return BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="label", metricName="areaUnderROC")
-
-
 def _grid_rows(spark: SparkSession, est: LinearSVC, grid: list, metrics: list[float]) -> DataFrame:
     best = max(range(len(metrics)), key=lambda i: metrics[i])
 
@@ -146,6 +142,70 @@ def _grid_rows(spark: SparkSession, est: LinearSVC, grid: list, metrics: list[fl
     )
 
 
+def settings_metrics(fit_rows: DataFrame, check_rows: DataFrame, settings: list[LinearSVC]) -> list[float]:
+    """Hard-prediction ROC area on ``check_rows`` of each setting, fitting no model twice.
+
+    The settings differ in ``maxIter`` and ``tol`` only, which decide when the
+    optimizer stops and not where it goes.  So a fit that used all its
+    iterations is also the result of every tighter ``tol``, and a fit that
+    converged before that is also the result of every larger ``maxIter``.
+    """
+    fitted: list[tuple[int, float, int, float]] = []
+    metrics = [0.0] * len(settings)
+    for i in sorted(range(len(settings)), key=lambda i: (settings[i].getMaxIter(), -settings[i].getTol())):
+        most, tol = settings[i].getMaxIter(), settings[i].getTol()
+        same = [m for n, t, used, m in fitted if (n == most and t >= tol and used >= n) or (n <= most and t == tol and used < n)]
+        if same:
+            metrics[i] = same[0]
+            continue
+        model = settings[i].fit(fit_rows)
+        metrics[i] = M.hard_auc(model.transform(check_rows)).first()["auc_hard"]
+        fitted.append((most, tol, len(model.summary().objectiveHistory) - 1, metrics[i]))
+    return metrics
+
+
+def grid_search(spark: SparkSession, fold_data: list[tuple[DataFrame, DataFrame]], grid_builder=svm_grid):
+    """Mean metric of every grid setting over the folds; returns (per-setting rows, best setting).
+
+    Each (fold, regParam, fitIntercept) is a task of its own on the driver,
+    with its own copy of the session's job properties.
+    """
+    est = M.svm()
+    grid = grid_builder(est)
+    settings = [est.copy(pm) for pm in grid]
+    groups: dict[tuple, list[int]] = {}
+    for i, setting in enumerate(settings):
+        groups.setdefault((setting.getRegParam(), setting.getFitIntercept()), []).append(i)
+
+    def run(rows: tuple[DataFrame, DataFrame], members: list[int]) -> list[tuple[int, float]]:
+        return list(zip(members, settings_metrics(*rows, [settings[i] for i in members])))
+
+    sums = [0.0] * len(grid)
+    with ThreadPoolExecutor(max_workers=_parallelism(spark)) as pool:
+        tasks = [
+            pool.submit(inheritable_thread_target(spark)(run), rows, members)
+            for rows in fold_data
+            for members in groups.values()
+        ]
+        for task in tasks:
+            for i, metric in task.result():
+                sums[i] += metric
+    metrics = [v / len(fold_data) for v in sums]
+    best = max(range(len(grid)), key=lambda i: metrics[i])
+    return _grid_rows(spark, est, grid, metrics), settings[best]
+
+
+def scaled_folds(fold_data: list[tuple[DataFrame, DataFrame]], stages_before: list | None) -> list[tuple[DataFrame, DataFrame]]:
+    """Fit ``stages_before`` (the scaler) on each fold's training rows, once per fold, and apply them to both sides."""
+    if not stages_before:
+        return fold_data
+    out = []
+    for fit_rows, check_rows in fold_data:
+        fitted = Pipeline(stages=list(stages_before)).fit(fit_rows)
+        out.append((fitted.transform(fit_rows), fitted.transform(check_rows)))
+    return out
+
+
 def cross_validate(
     spark: SparkSession,
     train: DataFrame,
@@ -156,30 +216,20 @@ def cross_validate(
 ):
     """Tune the SVM over the grid with seeded hash folds; returns (per-setting rows, best model).
 
-    Folds come from the row hash (``foldCol``), so they do not depend on
-    partitioning.  Fits run ``parallelism`` at a time.  ``stages_before``
-    puts extra stages (the scaler) inside each fold's pipeline.
+    Folds come from the row hash, so they do not depend on partitioning.
+    ``stages_before`` puts extra stages (the scaler) inside each fold.  The
+    best setting is fitted again on all of ``train``.
     """
-    est = M.svm()
-    grid = grid_builder(est)
-    pipeline = Pipeline(stages=list(stages_before or []) + [est])
     data = train.withColumn("fold", M.fold_id(folds, seed))
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=hard_auc_evaluator(),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=_parallelism(spark),
-        seed=seed,
-    )
-    cv_model = cv.fit(data)
-    return _grid_rows(spark, est, grid, list(cv_model.avgMetrics)), cv_model.bestModel
+    fold_data = [(data.filter(F.col("fold") != i), data.filter(F.col("fold") == i)) for i in range(folds)]
+    rows, best = grid_search(spark, scaled_folds(fold_data, stages_before), grid_builder)
+    return rows, Pipeline(stages=[*(stages_before or []), best]).fit(train)
 
 
 def tune_svm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 5-fold metric of each of the 54 settings, with the best one marked."""
-    train = _stored(scaled_side(spark, tables_dir, "train"))
+    rows = _stored(assembled_with_side(spark, tables_dir).filter(F.col("side") == "train"))
+    train = M.scale_by_own_stddev(rows)
     rows, _best = cross_validate(spark, train)
     return rows
 
@@ -193,10 +243,14 @@ def walk_forward_folds(train: DataFrame, folds: int = FOLDS) -> list[tuple[DataF
     day = F.unix_date("date")
     dated = train.filter(F.col("date").isNotNull()).withColumn("_day", day)
     probs = [i / (folds + 1) for i in range(1, folds + 1)]
-    cuts = dated.approxQuantile("_day", probs, 1e-4)
-    bounds = list(cuts) + [float("inf")]
+    # with few distinct dates some cuts coincide, or fall on the first date
+    first = dated.agg(F.min("_day")).first()[0]
+    cuts = sorted({c for c in dated.approxQuantile("_day", probs, 1e-4) if c > first})
+    if not cuts:
+        raise ValueError("walk-forward folds need rows of at least two dates")
+    bounds = cuts + [float("inf")]
     out = []
-    for i in range(folds):
+    for i in range(len(cuts)):
         fit_rows = dated.filter(F.col("_day") < F.lit(bounds[i]))
         check_rows = dated.filter((F.col("_day") >= F.lit(bounds[i])) & (F.col("_day") < F.lit(bounds[i + 1])))
         out.append((fit_rows, check_rows))
@@ -204,34 +258,21 @@ def walk_forward_folds(train: DataFrame, folds: int = FOLDS) -> list[tuple[DataF
 
 
 def walk_forward_tune(spark: SparkSession, train: DataFrame, folds: int = FOLDS, grid_builder=svm_grid):
-    """Grid search scored on walk-forward folds; returns (per-setting rows, best model refitted on all rows)."""
-    est = M.svm()
-    grid = grid_builder(est)
-    fold_data = walk_forward_folds(train, folds)
-    evaluator = hard_auc_evaluator()
-
-    def run(task):
-        fi, gi = task
-        fit_rows, check_rows = fold_data[fi]
-        model = est.copy(grid[gi]).fit(fit_rows)
-        return gi, evaluator.evaluate(model.transform(check_rows))
+    """Grid search scored on walk-forward folds; returns (per-setting rows, best model refitted on all rows).
 
-    tasks = [(fi, gi) for fi in range(len(fold_data)) for gi in range(len(grid))]
-    sums = [0.0] * len(grid)
-    with ThreadPoolExecutor(max_workers=_parallelism(spark)) as pool:
-        for gi, metric in pool.map(run, tasks):
-            sums[gi] += metric
-    metrics = [v / len(fold_data) for v in sums]
-    rows = _grid_rows(spark, est, grid, metrics)
-    best = max(range(len(grid)), key=lambda i: metrics[i])
-    return rows, est.copy(grid[best]).fit(train)
+    ``train`` has unscaled vectors (``vec``): each fold's scaler sees only the
+    rows before its validation block.
+    """
+    fold_data = [tuple(map(_stored, pair)) for pair in scaled_folds(walk_forward_folds(train, folds), [M.scaler()])]
+    rows, best = grid_search(spark, fold_data, grid_builder)
+    return rows, Pipeline(stages=[M.scaler(), best]).fit(train)
 
 
 def walk_forward_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean walk-forward metric of each of the 54 settings, with the best one marked."""
-    train = _stored(scaled_side(spark, tables_dir, "train"))
-    rows, _best = walk_forward_tune(spark, train)
-    return rows
+    rows = assembled_with_side(spark, tables_dir).filter(F.col("side") == "train")
+    metrics, _best = walk_forward_tune(spark, _stored(M.with_vector(rows)))
+    return metrics
 
 
 def per_symbol_direction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,18 +301,17 @@ def _setting_row(spark: SparkSession, svm_model: LinearSVCModel, n_train: int, n
     )
 
 
-def train_direction_model(
-    spark: SparkSession,
-    tables_dir: str,
-    output_dir: str | None = None,
-    seed: int = SEED,
+def train_on_rows(
+    spark: SparkSession, rows: DataFrame, output_dir: str, seed: int = SEED, grid_builder=svm_grid
 ) -> DataFrame:
-    """Run the whole workflow and save the SVM to ``<output_dir>/svmModel`` (must not exist)."""
-    output_dir = output_dir or session.run_dir(spark, "train_direction_model")
-    rows = _stored(assembled_with_side(spark, tables_dir, seed=seed))
+    """Tune, evaluate and save a model on assembled rows with a ``side``, whatever they were loaded from.
+
+    The SVM goes to ``<output_dir>/svmModel``, which must not exist.
+    """
+    rows = _stored(rows)
     train = M.scale_by_own_stddev(rows.filter(F.col("side") == "train"))
     test = M.scale_by_own_stddev(rows.filter(F.col("side") == "test"))
-    _grid, best = cross_validate(spark, train, seed=seed)
+    _grid, best = cross_validate(spark, train, seed=seed, grid_builder=grid_builder)
     svm_model = best.stages[-1]
     auc = M.hard_auc(M.score(svm_model, test)).first()["auc_hard"]
     counts = rows.groupBy("side").count().collect()
@@ -280,6 +320,31 @@ def train_direction_model(
     return _setting_row(spark, svm_model, n.get("train", 0), n.get("test", 0), auc)
 
 
+def train_direction_model(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Run the whole workflow and save the SVM to ``<output_dir>/svmModel`` (must not exist)."""
+    output_dir = output_dir or session.run_dir(spark, "train_direction_model")
+    return train_on_rows(spark, assembled_with_side(spark, tables_dir, seed=seed), output_dir, seed)
+
+
+def train_forward_direction_model(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = SEED, grid_builder=svm_grid
+) -> DataFrame:
+    """The forecasting form of the workflow: the label is the next bar's move.
+
+    The last row of each series has no next bar.  Such rows are in neither
+    side; ``n_unlabelled`` counts them.
+    """
+    output_dir = output_dir or session.run_dir(spark, "train_forward_direction_model")
+    following = forward_label(spark, tables_dir).select("file_path", "line_no", "label_next")
+    rows = _stored(assembled_with_side(spark, tables_dir, seed=seed).drop("label").join(following, ["file_path", "line_no"]))
+    labelled = rows.filter("label_next IS NOT NULL").withColumnRenamed("label_next", "label")
+    result = train_on_rows(spark, labelled, output_dir, seed, grid_builder)
+    unlabelled = F.lit(rows.filter("label_next IS NULL").count()).cast("bigint")
+    return result.select("n_train", "n_test", unlabelled.alias("n_unlabelled"), *result.columns[2:])
+
+
 def leak_free_training(
     spark: SparkSession,
     tables_dir: str,

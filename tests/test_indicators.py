@@ -183,3 +183,16 @@ def test_chunked_series_give_the_same_features(spark, bars, chunk_rows):
         for c, v in a[k].items():
             w = b[k][c]
             assert (v is None and w is None) or v == w or (isinstance(v, float) and math.isclose(v, w, rel_tol=1e-12)), (k, c)
+
+
+def test_long_periods_reach_across_chunks(spark):
+    rows = [("A", i, float(50 + (i * 37) % 23), 100.0 + i % 5) for i in range(120)]
+    data = spark.createDataFrame(rows, "symbol string, line_no int, close double, volume double").selectExpr(
+        "symbol", "date_add(date'2020-01-01', line_no) AS date", "close - 1 AS low", "close AS open", "volume",
+        "close + 2 AS high", "close", "close AS adj_close", "'a.csv' AS file_path", "line_no",
+    )
+    periods = {"roc_n": 30, "atr_n": 25, "stoch_n": 28}
+    whole = features.add_features(data, **periods).orderBy("line_no").select("roc_30", "atr_25", "stochastic_28").collect()
+    split = features.add_features_split(data, chunk_rows=50, **periods).orderBy("line_no").select("roc_30", "atr_25", "stochastic_28").collect()
+    for a, b in zip(whole, split, strict=True):
+        assert tuple(a) == pytest.approx(tuple(b), nan_ok=True)

@@ -63,8 +63,8 @@ def test_split_is_seeded_disjoint_and_independent_of_partitioning(spark, sf_smal
     n_train = sum(r["side"] == "train" for r in rows)
     assert abs(n_train - 0.7 * n) <= 4 * math.sqrt(n * 0.7 * 0.3)
     assert len({(r["file_path"], r["line_no"]) for r in rows}) == n
-    c = a.repartition(5).select("file_path", "line_no", M.split_side().alias("side2"))
-    assert c.filter("side2 IS NULL").count() == 0
+    c = a.repartition(5).select("file_path", "line_no", M.split_side().alias("side"))
+    assert c.exceptAll(a).count() == 0
 
 
 def _separable(spark):
@@ -100,6 +100,32 @@ def test_small_grid_picks_best_mean_metric(spark):
     assert best.stages[-1].getRegParam() == top["reg_param"]
 
 
+def test_reused_fits_equal_direct_ones(spark):
+    data = _separable(spark)
+    settings = [M.svm(maxIter=n, tol=t, regParam=0.1) for n in (3, 40, 80) for t in (1e-6, 1e-2)]
+    direct = [M.hard_auc(s.fit(data).transform(data)).first()["auc_hard"] for s in settings]
+    assert training.settings_metrics(data, data, settings) == direct
+
+
+def _one_setting(est):
+    return ParamGridBuilder().addGrid(est.maxIter, [5]).build()
+
+
+def test_walk_forward_folds_follow_their_training_rows(spark):
+    rows = M.with_vector(_separable(spark).drop("vec", "scaled_vec")).withColumn("date", F.expr("date_add(date'2020-01-01', int(line_no div 50))"))
+    for fit_rows, check_rows in training.walk_forward_folds(rows):
+        assert fit_rows.agg(F.max("date")).first()[0] < check_rows.agg(F.min("date")).first()[0]
+    metrics, best = training.walk_forward_tune(spark, rows, grid_builder=_one_setting)
+    assert metrics.count() == 1 and len(best.stages) == 2
+
+
+def test_forward_training_counts_every_assembled_row(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="forward-")
+    r = training.train_forward_direction_model(spark, sf_small, out, grid_builder=_one_setting).first()
+    assert r["n_train"] + r["n_test"] + r["n_unlabelled"] == training.assemble_features(spark, sf_small).count()
+    assert r["n_unlabelled"] > 0 and 0 <= r["auc_hard"] <= 1 and os.path.isdir(os.path.join(out, "svmModel"))
+
+
 def test_save_fails_on_existing_folder_and_overwrite_replaces(spark):
     data = _separable(spark)
     first = M.svm(maxIter=20, regParam=0.01).fit(data)
