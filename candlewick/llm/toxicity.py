@@ -40,7 +40,7 @@ def _rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_positive_unlabelled(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 200, sparsity: float = 1e-4, min_z: float = 2.5
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 200, sparsity: float = 0.006, min_z: float = 2.5
 ) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic model, by non-negative positive-unlabelled learning.
 
@@ -49,7 +49,8 @@ def fit_positive_unlabelled(
     texts, taken as positive (+) or negative (-).  The difference estimates
     the risk on true negatives.  Where it falls below zero the model fits
     noise, and the step goes back up that term.  An L1 penalty keeps only
-    words that matter.
+    words that matter; as chance differences are larger between few texts,
+    it is ``sparsity`` over the root of the number of positive texts.
     """
     p_row, p_slot = _rows(positive)
     u_row, u_slot = _rows(unlabelled)
@@ -65,6 +66,7 @@ def fit_positive_unlabelled(
     n_p, n_u, k = len(positive), len(unlabelled), len(used)
     w, offset = np.zeros(k), np.log(prior / (1 - prior))
     mean, square = np.zeros(k + 1), np.zeros(k + 1)
+    penalty = sparsity / np.sqrt(n_p)
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-np.bincount(p_row, w[p_slot], n_p) - offset))
         u = 1 / (1 + np.exp(-np.bincount(u_row, w[u_slot], n_u) - offset))
@@ -78,7 +80,7 @@ def fit_positive_unlabelled(
         rate = 0.1 / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
         move = rate * mean / (1 - 0.9**step)
         w = w - move[:-1]
-        w = np.sign(w) * np.maximum(0, np.abs(w) - rate[:-1] * sparsity)
+        w = np.sign(w) * np.maximum(0, np.abs(w) - rate[:-1] * penalty)
         offset -= move[-1]
     weights = np.zeros(SLOTS, np.float32)
     weights[used] = w
