@@ -7,9 +7,10 @@ once, all windows share one exchange and one sort, and every step stays in
 built-in, code-generated expressions.
 
 :func:`add_features` partitions the windows by series.
-:func:`add_features_split` (used by :func:`bar_features`) first cuts each
-series into chunks of consecutive positions with exact halo rows, so no
-series, however many rows it holds, is processed by a single task.
+:func:`add_features_split` first cuts each series into chunks of consecutive
+positions with exact halo rows, so that a series of any length is spread over
+many tasks.  The jobs on daily bars use the first for named symbols and the
+second for the empty symbol.
 
 Indicators are computed before any row filter: filtering first would change
 the frames and therefore the values.
@@ -17,7 +18,9 @@ the frames and therefore the values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import indicators as ind
@@ -168,7 +171,8 @@ def _chunked(clean: DataFrame, series: SeriesSpec, chunk_rows: int, lookback: in
     so each frame and lag of a non-halo row sees exactly the rows it would
     see in the whole series; a date lands in at most ``lookback`` extra
     chunks.  Also attaches ``_mean_to_date``, the mean close of all rows
-    dated on or before the row's date.
+    dated on or before the row's date, and ``_last_part``, the series' last
+    chunk.
     """
     keys = list(series.keys)
     t = series.order[0]
@@ -193,6 +197,7 @@ def _chunked(clean: DataFrame, series: SeriesSpec, chunk_rows: int, lookback: in
         *group,
         "_mean_to_date",
         "_chunk",
+        F.array_max("_chunks").alias("_last_part"),
         F.explode(F.concat(F.array("_chunk"), F.coalesce(later, F.array().cast("array<bigint>")))).alias("_part"),
     ).withColumn("_halo", F.col("_part") != F.col("_chunk"))
     rows = marked.join(parts.drop("_chunk"), group).drop("_tnull", "_tkey")
@@ -231,11 +236,65 @@ def add_features_split(
     return out.filter(~F.col("_halo")).drop("_halo")
 
 
-def indicator_bundle(clean: DataFrame, series: SeriesSpec = DAILY) -> DataFrame:
+def named_and_shared(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bars of named symbols, and bars of the empty symbol.
+
+    A named symbol is one instrument, whose history the trading calendar
+    bounds.  The empty symbol collects every file whose name yields no symbol,
+    so only its series grows with the number of files and has to be cut.
+    """
+    shared = F.col("symbol").eqNullSafe("")
+    return clean.filter(~shared), clean.filter(shared)
+
+
+def with_indicators(
+    clean: DataFrame,
+    keep: tuple[str, ...],
+    columns: Callable[[SeriesSpec, Column], dict[str, Column]],
+    lookback: int = 1,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """The columns ``keep`` and the indicators that ``columns`` builds.
+
+    ``columns`` gets the series to window over and the mean close to date, and
+    may also use ``prev_close``.  ``lookback`` is the number of earlier rows
+    that its frames and lags reach.
+    """
+
+    def apply(rows: DataFrame, series: SeriesSpec, mean_to_date: Column, *extra: str) -> DataFrame:
+        built = columns(series, mean_to_date)
+        return with_previous_close(rows, series).select(*keep, *extra, *[c.alias(name) for name, c in built.items()])
+
+    named, shared = named_and_shared(clean)
+    rows, chunks = _chunked(shared, DAILY, chunk_rows, lookback)
+    cut = apply(rows, chunks, F.col("_mean_to_date"), "_halo").filter(~F.col("_halo")).drop("_halo")
+    return apply(named, DAILY, ind.expanding_mean()).unionByName(cut)
+
+
+def with_next_close(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every bar with the close of the next bar in its series, NULL on the last one.
+
+    In a cut series, the chunk that holds a row's successor also holds the row
+    itself, as a halo row at the chunk's start.  That copy is the one kept.
+    """
+    named, shared = named_and_shared(clean)
+    rows, chunks = _chunked(shared, DAILY, chunk_rows, 1)
+    followed = rows.withColumns(
+        {"next_close": ind.leading("close", 1, chunks), "_next_halo": F.lead("_halo").over(chunks.ordered())}
+    )
+    ends_series = F.col("_next_halo").isNull() & (F.col("_part") == F.col("_last_part"))
+    cut = followed.filter(ends_series | ~F.col("_next_halo")).select(*clean.columns, "next_close")
+    return named.withColumn("next_close", ind.leading("close", 1)).unionByName(cut)
+
+
+def indicator_bundle(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Keys, close and the standard bundle (no label, ROC, ATR or stochastic)."""
-    keys = tuple(series.keys) + tuple(c for c in KEY_COLUMNS if c not in series.keys)
-    out = _apply_stages(clean, series, keys + ("close",))
-    return out.select(*keys, "close", *BUNDLE_COLUMNS)
+    keep = KEY_COLUMNS + ("close",)
+    named, shared = named_and_shared(clean)
+    rows, chunks = _chunked(shared, DAILY, chunk_rows, LOOKBACK)
+    cut = _apply_stages(rows, chunks, keep + ("_halo",), mean_to_date=F.col("_mean_to_date")).filter(~F.col("_halo"))
+    both = _apply_stages(named, DAILY, keep).unionByName(cut.drop("_halo"))
+    return both.select(*keep, *BUNDLE_COLUMNS)
 
 
 def add_features(
@@ -259,11 +318,11 @@ def add_features(
 def bar_features(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The labelled feature table of daily bars, in its documented column order.
 
-    Uses :func:`add_features_split`, so a series holding a large share of
-    all rows (for example every file whose name yields the empty symbol)
-    is spread over many tasks.
+    Named symbols take one shuffle and one sort; the series of the empty
+    symbol is cut into chunks (:func:`named_and_shared`).
     """
-    out = add_features_split(clean, chunk_rows=chunk_rows)
+    named, shared = named_and_shared(clean)
+    out = add_features(named).unionByName(add_features_split(shared, chunk_rows=chunk_rows))
     return out.select(*KEY_COLUMNS, *BAR_COLUMNS, *FEATURE_COLUMNS)
 
 

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions import indicators as ind
-from candlewick.functions.series import DAILY
+from candlewick.operators.features import with_indicators
 
 
 def cross_sectional_rank(features: DataFrame, signal: str = "roc_10") -> DataFrame:
@@ -48,14 +47,9 @@ def top_movers(clean: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    prev = clean.withColumn("prev_close", ind.lagged("close", 1, DAILY))
-    moves = prev.select(
-        "date",
-        "symbol",
-        "file_path",
-        "line_no",
-        "close",
-        (F.try_divide(F.col("close") - F.col("prev_close"), F.col("prev_close")) * F.lit(100.0)).alias("pct_change"),
+    pct = F.try_divide(F.col("close") - F.col("prev_close"), F.col("prev_close")) * F.lit(100.0)
+    moves = with_indicators(
+        clean, ("date", "symbol", "file_path", "line_no", "close"), lambda series, mean: {"pct_change": pct}
     ).filter(F.col("date").isNotNull() & F.col("pct_change").isNotNull())
     order = Window.partitionBy("date").orderBy(
         F.col("pct_change").desc(), F.col("symbol"), F.col("file_path"), F.col("line_no")
@@ -69,25 +63,18 @@ def top_movers(clean: DataFrame, k: int = 10) -> DataFrame:
 def market_breadth(features: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per date and listing market: advancing, declining, unchanged and first bars.
 
-    Rows are first reduced to counts per (date, symbol), then joined to the
-    symbol master, then summed per (date, market).
+    The market is joined first, so that partial aggregation reduces each
+    task's rows to one per date and market before the shuffle.
     """
     chg = F.col("change")
-    per_symbol = (
-        features.filter(F.col("date").isNotNull())
-        .groupBy("date", "symbol")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(chg > 0).alias("n_up"),
-            F.count_if(chg < 0).alias("n_down"),
-            F.count_if(chg == 0).alias("n_unchanged"),
-            F.count_if(chg.isNull()).alias("n_first"),
-        )
-    )
     master = instruments.select("symbol", "market")
-    joined = per_symbol.join(master, "symbol", "left")
-    return joined.groupBy("date", "market").agg(
-        *[F.sum(c).alias(c) for c in ("n_rows", "n_up", "n_down", "n_unchanged", "n_first")]
+    rows = features.filter(F.col("date").isNotNull()).select("date", "symbol", "change").join(master, "symbol", "left")
+    return rows.groupBy("date", "market").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(chg > 0).alias("n_up"),
+        F.count_if(chg < 0).alias("n_down"),
+        F.count_if(chg == 0).alias("n_unchanged"),
+        F.count_if(chg.isNull()).alias("n_first"),
     )
 
 

@@ -59,18 +59,22 @@ def instant_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
 
 
-def dedupe_prints(prints: DataFrame, with_copies: bool = False) -> DataFrame:
+def dedupe_prints(prints: DataFrame, with_copies: bool = False, upto: str = "cond") -> DataFrame:
     """One row per ``print_id``: the copy received first (ties broken by the other columns).
 
     ``min`` over a struct led by ``received_ts`` picks that copy and has a
     partial aggregate, so replays collapse map-side.  ``with_copies`` adds
-    ``n_copies``, the number of rows that shared the id.
+    ``n_copies``, the number of rows that shared the id.  ``upto`` names the
+    last of ``PRINT_COLUMNS`` that the caller needs; later ones are neither
+    read nor returned.  Ties are broken in column order, so this doesn't change
+    the values of the others.
     """
-    rest = [c for c in PRINT_COLUMNS if c not in ("print_id", "received_ts")]
+    wanted = PRINT_COLUMNS[: PRINT_COLUMNS.index(upto) + 1] + ("received_ts",)
+    rest = wanted[1:-1]
     first = F.min(F.struct("received_ts", *rest)).alias("_first")
     aggs = [first] + ([F.count(F.lit(1)).alias("n_copies")] if with_copies else [])
     out = prints.groupBy("print_id").agg(*aggs)
-    cols = [F.col("print_id")] + [F.col(f"_first.{c}").alias(c) for c in PRINT_COLUMNS if c != "print_id"]
+    cols = [F.col("print_id")] + [F.col(f"_first.{c}").alias(c) for c in wanted[1:]]
     if with_copies:
         cols.append(F.col("n_copies"))
     return out.select(*cols)
@@ -158,7 +162,7 @@ def late_print_report(prints: DataFrame, threshold_seconds: float = 60.0) -> Dat
 
     Delay is ``received_ts - trade_ts`` of the first-received copy.
     """
-    first = dedupe_prints(prints, with_copies=True)
+    first = dedupe_prints(prints, with_copies=True, upto="trade_ts")
     delay = F.timestamp_diff("MICROSECOND", F.col("trade_ts"), F.col("received_ts")) / F.lit(1e6)
     return (
         first.withColumn("delay", delay)

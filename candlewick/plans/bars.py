@@ -113,115 +113,131 @@ def union_bar_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- single indicators ------------------------------------------------------
 
 
-def _with_prev(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.with_previous_close(clean_bars(spark, tables_dir))
+def _indicators(spark: SparkSession, tables_dir: str, keep: list[str], columns, lookback: int = 1) -> DataFrame:
+    return features.with_indicators(clean_bars(spark, tables_dir), (*KEYS, *keep), columns, lookback)
 
 
 def previous_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _with_prev(spark, tables_dir).select(*KEYS, "close", "prev_close")
+    return _indicators(spark, tables_dir, ["close"], lambda series, mean: {"prev_close": F.col("prev_close")})
 
 
 def direction_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.direction_label("close", "prev_close").alias("label"))
+    return _indicators(spark, tables_dir, ["close"], lambda series, mean: {"label": ind.direction_label()})
 
 
 def forward_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = clean_bars(spark, tables_dir).withColumn("next_close", ind.leading("close", 1))
+    df = features.with_next_close(clean_bars(spark, tables_dir))
     return df.select(*KEYS, "close", "next_close", ind.forward_label("close", "next_close").alias("label_next"))
 
 
 def sma_close(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
-    df = clean_bars(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.sma(n).alias(f"sma_{n}"))
+    return _indicators(spark, tables_dir, ["close"], lambda series, mean: {f"sma_{n}": ind.sma(n, series=series)}, n)
 
 
 def blend_ema(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.blend_ema(n).alias(f"ema_{n}"))
+    return _indicators(spark, tables_dir, ["close"], lambda series, mean: {f"ema_{n}": ind.blend(mean, "prev_close", n)})
 
 
 def price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _with_prev(spark, tables_dir).withColumn("change", ind.change())
-    return df.select(*KEYS, "change", ind.gain(F.col("change")).alias("gain"), ind.loss(F.col("change")).alias("loss"))
+    chg = ind.change()
+    return _indicators(
+        spark, tables_dir, [], lambda series, mean: {"change": chg, "gain": ind.gain(chg), "loss": ind.loss(chg)}
+    )
 
 
 def rsi_simple(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.rsi(n).alias(f"rsi_{n}"))
+    return _indicators(spark, tables_dir, ["close"], lambda series, mean: {f"rsi_{n}": ind.rsi(n, series=series)}, n)
 
 
 def rsi_full_range(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.rsi_full_range(n).alias(f"rsi_{n}"))
+    return _indicators(
+        spark, tables_dir, ["close"], lambda series, mean: {f"rsi_{n}": ind.rsi_full_range(n, series=series)}, n
+    )
 
 
 def rolling_vwap(spark: SparkSession, tables_dir: str, n: int = 15) -> DataFrame:
-    df = clean_bars(spark, tables_dir)
-    return df.select(*KEYS, "close", "volume", ind.vwap(n).alias(f"vwap_{n}"))
+    return _indicators(
+        spark, tables_dir, ["close", "volume"], lambda series, mean: {f"vwap_{n}": ind.vwap(n, series=series)}, n
+    )
 
 
 def macd_line(spark: SparkSession, tables_dir: str, short: int = 12, long: int = 26) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    s, lg = ind.blend_ema(short), ind.blend_ema(long)
-    return df.select(*KEYS, "close", s.alias(f"ema_{short}"), lg.alias(f"ema_{long}"), (s - lg).alias(f"macd_{short}_{long}"))
+    def columns(series, mean):
+        s, lg = (ind.blend(mean, "prev_close", n) for n in (short, long))
+        return {f"ema_{short}": s, f"ema_{long}": lg, f"macd_{short}_{long}": s - lg}
+
+    return _indicators(spark, tables_dir, ["close"], columns)
 
 
 def macd_histogram(spark: SparkSession, tables_dir: str, short: int = 12, long: int = 26, signal: int = 9) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    s, lg, g = ind.blend_ema(short), ind.blend_ema(long), ind.blend_ema(signal)
-    return df.select(
-        *KEYS,
-        "close",
-        s.alias(f"ema_{short}"),
-        lg.alias(f"ema_{long}"),
-        (s - lg).alias(f"macd_{short}_{long}"),
-        g.alias(f"ema_{signal}"),
-        ((s - lg) - g).alias(f"macd_hist_{short}_{long}_{signal}"),
-    )
+    def columns(series, mean):
+        s, lg, g = (ind.blend(mean, "prev_close", n) for n in (short, long, signal))
+        return {
+            f"ema_{short}": s,
+            f"ema_{long}": lg,
+            f"macd_{short}_{long}": s - lg,
+            f"ema_{signal}": g,
+            f"macd_hist_{short}_{long}_{signal}": (s - lg) - g,
+        }
+
+    return _indicators(spark, tables_dir, ["close"], columns)
 
 
 def rolling_stddev(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    df = clean_bars(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.rolling_stddev(n).alias("bb_stddev"))
+    return _indicators(
+        spark, tables_dir, ["close"], lambda series, mean: {"bb_stddev": ind.rolling_stddev(n, series=series)}, n
+    )
 
 
 def bollinger_bands(spark: SparkSession, tables_dir: str, n: int = 20, k: float = 2) -> DataFrame:
-    df = clean_bars(spark, tables_dir)
-    mid, sd = ind.sma(n), ind.rolling_stddev(n)
-    return df.select(
-        *KEYS,
-        "close",
-        mid.alias("bb_mid"),
-        sd.alias("bb_stddev"),
-        ind.band(mid, sd, k, upper=True).alias("upper_band"),
-        ind.band(mid, sd, k, upper=False).alias("lower_band"),
-    )
+    def columns(series, mean):
+        mid, sd = ind.sma(n, series=series), ind.rolling_stddev(n, series=series)
+        return {
+            "bb_mid": mid,
+            "bb_stddev": sd,
+            "upper_band": ind.band(mid, sd, k, upper=True),
+            "lower_band": ind.band(mid, sd, k, upper=False),
+        }
+
+    return _indicators(spark, tables_dir, ["close"], columns, n)
 
 
 def rate_of_change(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    df = clean_bars(spark, tables_dir).withColumn("close_back", ind.lagged("close", n))
-    return df.select(*KEYS, "close", ind.rate_of_change("close", "close_back").alias(f"roc_{n}"))
+    return _indicators(
+        spark,
+        tables_dir,
+        ["close"],
+        lambda series, mean: {f"roc_{n}": ind.rate_of_change("close", ind.lagged("close", n, series))},
+        n,
+    )
 
 
 def true_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    return df.select(*KEYS, "high", "low", "close", ind.true_range().alias("true_range"))
+    return _indicators(
+        spark, tables_dir, ["high", "low", "close"], lambda series, mean: {"true_range": ind.true_range()}
+    )
 
 
 def average_true_range(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame:
-    df = _with_prev(spark, tables_dir)
-    return df.select(*KEYS, ind.average_true_range(n).alias(f"atr_{n}"))
+    return _indicators(
+        spark, tables_dir, [], lambda series, mean: {f"atr_{n}": ind.average_true_range(n, series=series)}, n
+    )
 
 
 def rolling_high_low(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame:
-    df = clean_bars(spark, tables_dir)
-    return df.select(*KEYS, ind.highest(n).alias("highest_high"), ind.lowest(n).alias("lowest_low"))
+    return _indicators(
+        spark,
+        tables_dir,
+        [],
+        lambda series, mean: {"highest_high": ind.highest(n, series=series), "lowest_low": ind.lowest(n, series=series)},
+        n,
+    )
 
 
 def stochastic_oscillator(spark: SparkSession, tables_dir: str, n: int = 14) -> DataFrame:
-    df = clean_bars(spark, tables_dir)
-    return df.select(*KEYS, "close", ind.stochastic(n).alias(f"stochastic_{n}"))
+    return _indicators(
+        spark, tables_dir, ["close"], lambda series, mean: {f"stochastic_{n}": ind.stochastic(n, series=series)}, n
+    )
 
 
 def quarantine_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

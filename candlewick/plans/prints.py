@@ -25,19 +25,19 @@ def dedupe_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_bars_from_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prints.daily_bars(dedupe_prints(spark, tables_dir))
+    return prints.daily_bars(prints.dedupe_prints(trade_prints(spark, tables_dir), upto="size"))
 
 
 def minute_bars_from_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prints.minute_bars(dedupe_prints(spark, tables_dir))
+    return prints.minute_bars(prints.dedupe_prints(trade_prints(spark, tables_dir), upto="size"))
 
 
 def intraday_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prints.daily_vwap(dedupe_prints(spark, tables_dir))
+    return prints.daily_vwap(prints.dedupe_prints(trade_prints(spark, tables_dir), upto="size"))
 
 
 def venue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prints.venue_share(dedupe_prints(spark, tables_dir))
+    return prints.venue_share(prints.dedupe_prints(trade_prints(spark, tables_dir), upto="venue"))
 
 
 def late_print_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,14 +49,14 @@ def approx_distinct_prints_per_day(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_print_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prints.approx_size_quantiles(dedupe_prints(spark, tables_dir))
+    return prints.approx_size_quantiles(prints.dedupe_prints(trade_prints(spark, tables_dir), upto="size"))
 
 
 def minute_bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The label and the ten model features over one-minute bars, frames counting bars.
 
-    Series are cut into chunks as for daily bars, so a heavily traded
-    symbol's minute series spreads over many tasks.
+    A symbol has at most one bar per minute, however heavily it is traded, so
+    its series stays in one task.
     """
     bars = minute_bars_from_prints(spark, tables_dir).select(
         "symbol",
@@ -68,4 +68,4 @@ def minute_bar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "close",
         F.col("close").alias("adj_close"),
     )
-    return features.add_features_split(bars, MINUTE_SERIES).select(*MINUTE_FEATURE_COLUMNS)
+    return features.add_features(bars, MINUTE_SERIES).select(*MINUTE_FEATURE_COLUMNS)

@@ -35,10 +35,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import session
+from candlewick.operators import features, per_symbol
 from candlewick.operators import model as M
-from candlewick.operators import per_symbol
+from candlewick.operators.cleaning import clean_bars
 from candlewick.operators.features import MODEL_FEATURES
 from candlewick.plans.bars import bar_features, forward_label
+from candlewick.sources.bar_files import read_bar_csv
 
 SEED = 42
 TRAIN_RATIO = 0.7
@@ -54,7 +56,7 @@ def _parallelism(spark: SparkSession) -> int:
     return max(2, min(16, 2 * spark.sparkContext.defaultParallelism))
 
 
-def _stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Reading the written files back lets the scan size its partitions by
@@ -100,7 +102,7 @@ def fit_base_svm(train_scaled: DataFrame) -> LinearSVCModel:
 
 def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the SVM fitted with the base settings on the scaled training side."""
-    rows = _stored(assembled_with_side(spark, tables_dir).filter(F.col("side") == "train"))
+    rows = stored(assembled_with_side(spark, tables_dir).filter(F.col("side") == "train"))
     train = M.scale_by_own_stddev(rows)
     return M.coefficient_rows(spark, fit_base_svm(train))
 
@@ -228,7 +230,7 @@ def cross_validate(
 
 def tune_svm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 5-fold metric of each of the 54 settings, with the best one marked."""
-    rows = _stored(assembled_with_side(spark, tables_dir).filter(F.col("side") == "train"))
+    rows = stored(assembled_with_side(spark, tables_dir).filter(F.col("side") == "train"))
     train = M.scale_by_own_stddev(rows)
     rows, _best = cross_validate(spark, train)
     return rows
@@ -263,7 +265,7 @@ def walk_forward_tune(spark: SparkSession, train: DataFrame, folds: int = FOLDS,
     ``train`` has unscaled vectors (``vec``): each fold's scaler sees only the
     rows before its validation block.
     """
-    fold_data = [tuple(map(_stored, pair)) for pair in scaled_folds(walk_forward_folds(train, folds), [M.scaler()])]
+    fold_data = [tuple(map(stored, pair)) for pair in scaled_folds(walk_forward_folds(train, folds), [M.scaler()])]
     rows, best = grid_search(spark, fold_data, grid_builder)
     return rows, Pipeline(stages=[M.scaler(), best]).fit(train)
 
@@ -271,7 +273,7 @@ def walk_forward_tune(spark: SparkSession, train: DataFrame, folds: int = FOLDS,
 def walk_forward_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean walk-forward metric of each of the 54 settings, with the best one marked."""
     rows = assembled_with_side(spark, tables_dir).filter(F.col("side") == "train")
-    metrics, _best = walk_forward_tune(spark, _stored(M.with_vector(rows)))
+    metrics, _best = walk_forward_tune(spark, stored(M.with_vector(rows)))
     return metrics
 
 
@@ -308,7 +310,7 @@ def train_on_rows(
 
     The SVM goes to ``<output_dir>/svmModel``, which must not exist.
     """
-    rows = _stored(rows)
+    rows = stored(rows)
     train = M.scale_by_own_stddev(rows.filter(F.col("side") == "train"))
     test = M.scale_by_own_stddev(rows.filter(F.col("side") == "test"))
     _grid, best = cross_validate(spark, train, seed=seed, grid_builder=grid_builder)
@@ -328,6 +330,15 @@ def train_direction_model(
     return train_on_rows(spark, assembled_with_side(spark, tables_dir, seed=seed), output_dir, seed)
 
 
+def train_from_bar_files(
+    spark: SparkSession, path: str, output_dir: str, seed: int = SEED, grid_builder=svm_grid
+) -> DataFrame:
+    """The whole workflow on bar CSV files under ``path`` (a file, folder or glob)."""
+    feats = features.bar_features(clean_bars(read_bar_csv(spark, path)))
+    rows = M.assemble(feats).withColumn("side", M.split_side(TRAIN_RATIO, seed))
+    return train_on_rows(spark, rows, output_dir, seed, grid_builder)
+
+
 def train_forward_direction_model(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = SEED, grid_builder=svm_grid
 ) -> DataFrame:
@@ -338,7 +349,7 @@ def train_forward_direction_model(
     """
     output_dir = output_dir or session.run_dir(spark, "train_forward_direction_model")
     following = forward_label(spark, tables_dir).select("file_path", "line_no", "label_next")
-    rows = _stored(assembled_with_side(spark, tables_dir, seed=seed).drop("label").join(following, ["file_path", "line_no"]))
+    rows = stored(assembled_with_side(spark, tables_dir, seed=seed).drop("label").join(following, ["file_path", "line_no"]))
     labelled = rows.filter("label_next IS NOT NULL").withColumnRenamed("label_next", "label")
     result = train_on_rows(spark, labelled, output_dir, seed, grid_builder)
     unlabelled = F.lit(rows.filter("label_next IS NULL").count()).cast("bigint")
@@ -353,7 +364,7 @@ def leak_free_training(
 ) -> DataFrame:
     """As the end-to-end job, but the scaler is fitted on training rows only and saved with the SVM."""
     output_dir = output_dir or session.run_dir(spark, "leak_free_training")
-    rows = _stored(M.with_vector(assembled_with_side(spark, tables_dir, seed=seed)))
+    rows = stored(M.with_vector(assembled_with_side(spark, tables_dir, seed=seed)))
     train = rows.filter(F.col("side") == "train")
     test = rows.filter(F.col("side") == "test")
     _grid, best = cross_validate(spark, train, stages_before=[M.scaler()], seed=seed)
@@ -367,7 +378,7 @@ def leak_free_training(
 
 
 def _base_model_and_test(spark: SparkSession, tables_dir: str):
-    rows = _stored(assembled_with_side(spark, tables_dir))
+    rows = stored(assembled_with_side(spark, tables_dir))
     train = M.scale_by_own_stddev(rows.filter(F.col("side") == "train"))
     test = M.scale_by_own_stddev(rows.filter(F.col("side") == "test"))
     return fit_base_svm(train), test

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from candlewick.plans import bars, bars_sql, reports, tables, training
+from candlewick.plans import bars, bars_sql, forecasts, reports, returns, returns_sql, tables, training
 from tests.conftest import assert_same_rows
 
 LINE = ["file_path", "line_no"]
@@ -59,6 +59,8 @@ CASES = [
     ("quarantine_bad_bar_lines", tables.quarantine_bad_bar_lines, bars_sql.QUARANTINE_BAD_BAR_LINES, LINE),
     ("assemble_features", training.assemble_features, bars_sql.ASSEMBLE_FEATURES, LINE),
     ("feature_summary_stats", training.feature_summary_stats, bars_sql.FEATURE_SUMMARY_STATS, ["feature"]),
+    ("risk_return_report", returns.risk_return_report, returns_sql.RISK_RETURN_REPORT, ["symbol"]),
+    ("market_beta", returns.market_beta, returns_sql.MARKET_BETA, ["symbol"]),
     ("strict_bar_load", tables.strict_bar_load, bars_sql.STRICT_BAR_LOAD, LINE),
 ]
 
@@ -69,7 +71,13 @@ def test_job_matches_sql(spark, sf_mid, name, job, sql, key):
     assert n > 0 or name in ("bars_outside_listing",)
 
 
-ODD_CASES = [c for c in CASES if c[0] in ("clean_bars", "bar_features", "duplicate_bar_keys", "symbol_coverage_report", "top_movers")]
+def test_forecasting_power_of_indicators_matches_sql(spark, sf_mid):
+    # rounding differs between the engines and decides some ties
+    job = forecasts.indicator_forecast_auc(spark, sf_mid)
+    assert assert_same_rows(job, returns_sql.INDICATOR_FORECAST_AUC, sf_mid, ["feature"], rel=1e-5) == 10
+
+
+ODD_CASES = [c for c in CASES if c[0] in ("clean_bars", "bar_features", "duplicate_bar_keys", "symbol_coverage_report", "top_movers", "forward_label", "risk_return_report", "market_beta")]
 
 
 @pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])

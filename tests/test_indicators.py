@@ -196,3 +196,22 @@ def test_long_periods_reach_across_chunks(spark):
     split = features.add_features_split(data, chunk_rows=50, **periods).orderBy("line_no").select("roc_30", "atr_25", "stochastic_28").collect()
     for a, b in zip(whole, split, strict=True):
         assert tuple(a) == pytest.approx(tuple(b), nan_ok=True)
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 3, 1000])
+def test_the_series_of_files_without_a_symbol_can_be_cut_anywhere(spark, bars, chunk_rows):
+    named = bars.filter("symbol = 'AAA'")
+    twice = named.unionByName(named.withColumn("line_no", F.col("line_no") + 100))
+    nameless = twice.withColumn("symbol", F.lit(""))
+    sma = lambda series, mean: {"sma": ind.sma(4, series=series), "mean": mean, "back": F.col("prev_close")}
+    jobs = [
+        lambda data: features.with_indicators(data, ("line_no",), sma, 4, chunk_rows),
+        lambda data: features.with_next_close(data, chunk_rows).select("line_no", "close", "next_close"),
+        lambda data: features.indicator_bundle(data, chunk_rows).drop("symbol", "date", "file_path"),
+    ]
+    for job in jobs:
+        whole, cut = (job(data).orderBy("line_no").collect() for data in (twice, nameless))
+        assert len(whole) == twice.count()
+        for a, b in zip(whole, cut, strict=True):
+            for v, w in zip(a, b, strict=True):
+                assert v == w or math.isclose(v, w, rel_tol=1e-12)

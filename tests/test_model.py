@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -11,8 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
+from candlewick.operators import cleaning, features
 from candlewick.operators import model as M
 from candlewick.plans import training
+from candlewick.sources.bar_files import read_bar_csv
 
 
 def test_assembly_skips_null_and_nan_but_keeps_infinity(spark):
@@ -154,3 +157,20 @@ def test_latest_assembled_row_per_symbol(spark):
     )
     out = {r["symbol"]: (r["file_path"], r["line_no"]) for r in training.latest_assembled(df).collect()}
     assert out == {"A": ("g", 2), "B": ("h", 9)}
+
+
+def test_a_folder_of_csv_files_is_enough_to_train_save_and_score(spark):
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    day = datetime.date(2020, 1, 1)
+    for symbol, step in (("AA", 37), ("BB", 41)):
+        with open(os.path.join(folder, f"{symbol}.csv"), "w") as f:
+            f.write("Date,Low,Open,Volume,High,Close,Adjusted Close\n")
+            for i in range(150):
+                close = 50 + (i * step) % 23
+                date = (day + datetime.timedelta(i)).strftime("%d-%m-%Y")
+                f.write(f"{date},{close - 1},{close},{100 + i % 5},{close + 2},{close},{close}\n")
+    r = training.train_from_bar_files(spark, folder, out, grid_builder=_one_setting).first()
+    assert 200 < r["n_train"] + r["n_test"] <= 300
+    rows = M.assemble(features.bar_features(cleaning.clean_bars(read_bar_csv(spark, folder))))
+    scored = training.score_with_saved_model(os.path.join(out, "svmModel"), rows)
+    assert scored.count() == r["n_train"] + r["n_test"]

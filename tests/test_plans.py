@@ -42,6 +42,13 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "price" not in scan and "venue" not in scan
 
 
+def test_bars_from_prints_leave_unused_columns_unread(spark, sf_small):
+    from candlewick.plans import prints
+
+    scan = [line for line in _plan(prints.intraday_vwap(spark, sf_small)).splitlines() if "FileScan parquet" in line][0]
+    assert "price" in scan and "venue" not in scan and "cond" not in scan
+
+
 def test_top_movers_limits_each_date_before_the_shuffle(spark, sf_small):
     from candlewick.plans import reports
 
