@@ -20,6 +20,7 @@ from candlewick.operators import cleaning, features
 from candlewick.operators.prints import daily_bars
 from candlewick.plans import bars as bar_jobs
 from candlewick.plans.prints import dedupe_prints
+from candlewick.sources import bucketed
 from candlewick.sources.bar_files import LOADED_COLUMNS, load_bar_lines, read_bar_csv
 
 FEATURE_TABLE_COLUMNS = ("year",) + features.SUMMARY_COLUMNS
@@ -142,6 +143,10 @@ def export_bar_files(spark: SparkSession, tables_dir: str, output_dir: str | Non
 # --- merging deliveries into one bar per symbol and day ------------------------------
 
 MERGED_COLUMNS = LOADED_COLUMNS
+MERGED = (
+    "symbol string, date date, low double, open double, volume double, high double, close double, adj_close double, "
+    "file_path string, line_no int, file_mtime timestamp_ntz"
+)
 
 
 def delivered_bars(lines: DataFrame) -> DataFrame:
@@ -161,43 +166,29 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return best.select("symbol", "date", *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(name)
-    return sorted(names)
-
-
-def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed snapshot of a merged bar table, or None when there is none."""
-    snaps = _snapshots(spark, table_dir)
-    if not snaps:
-        return None
-    return spark.read.parquet(os.path.join(table_dir, snaps[-1]))
+def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged bar table as last committed; empty before the first merge."""
+    version = bucketed.latest_version(spark, table_dir)
+    return bucketed.read_buckets(spark, f"{table_dir}/bars", version, MERGED).select(*MERGED_COLUMNS)
 
 
 def merge_bar_deliveries(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
     """Merge one run's delivered lines into the bar table kept in ``table_dir``.
 
     The table holds one row per (symbol, date), the latest delivery winning.
-    Each run writes a new snapshot folder and Spark's job commit marks it
-    complete (``_SUCCESS``), so readers never see a half-written merge and
-    merging the same files again gives the same content.
+    Only the buckets of delivered symbols are written anew, and the run takes
+    effect as a whole (:mod:`candlewick.sources.bucketed`).  Merging the same
+    files again gives the same content.
     """
-    incoming = delivered_bars(lines).select(*MERGED_COLUMNS, "file_mtime")
-    current = read_bar_table(spark, table_dir)
-    merged_input = incoming if current is None else current.unionByName(incoming)
-    merged = latest_per_key(merged_input)
-    snaps = _snapshots(spark, table_dir)
-    nxt = int(snaps[-1].split("=")[1]) + 1 if snaps else 1
-    target = os.path.join(table_dir, f"snapshot={nxt:08d}")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*MERGED_COLUMNS)
+    incoming = delivered_bars(lines).select(*MERGED_COLUMNS, F.col("file_mtime").cast("timestamp_ntz").alias("file_mtime"))
+    bucket = bucketed.bucket_of(F.col("symbol"))
+    arrived = incoming.groupBy(bucket.alias("bucket")).agg(F.max("file_mtime").alias("mtime")).collect()
+    if arrived:
+        base = bucketed.latest_version(spark, table_dir)
+        buckets, folder = [r.bucket for r in arrived], bucketed.new_folder(base)
+        current = bucketed.read_buckets(spark, f"{table_dir}/bars", base, MERGED, buckets)
+        merged = latest_per_key(current.unionByName(incoming)).withColumn("bucket", bucket)
+        bucketed.write_buckets(merged, f"{table_dir}/bars", folder)
+        version = base.updated(base.number + 1, max(r.mtime for r in arrived), buckets, folder)
+        bucketed.commit(spark, table_dir, version)
+    return read_bar_table(spark, table_dir)

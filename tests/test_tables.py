@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import cleaning, features
 from candlewick.operators.prints import daily_bars, dedupe_prints, minute_bars
 from candlewick.plans import refresh, tables
+from candlewick.sources import bucketed
 from candlewick.sources.bar_files import load_bar_lines, read_bar_csv
 from candlewick.streaming import prints as stream_prints
 
@@ -77,6 +78,29 @@ def test_incremental_refresh_equals_one_batch(spark, sf_small):
     assert final.exceptAll(once).count() == 0 and once.exceptAll(final).count() == 0
 
 
+def test_delivery_leaves_other_buckets_and_a_stopped_run_changes_nothing(spark):
+    paths = [f"/a/nyse/csv/{name}.csv" for name in ("AAA", "BBB", "CCC")]
+    days = [f"{d:02d}-01-2020" for d in range(1, 9)]
+    first = _lines(spark, [_line(p, T1, n + 2, day, 10 + n) for p in paths for n, day in enumerate(days)])
+    second = _lines(spark, [_line(paths[0], T2, n + 2, day, 20 - n) for n, day in enumerate(days)])
+    state = tempfile.mkdtemp(prefix="buckets-")
+    refresh.refresh_features(spark, state, first)
+    before = bucketed.latest_version(spark, state)
+    assert len(before.folders) == 3
+
+    stored = sorted(map(str, refresh.read_features(spark, state).collect()))
+    refresh.apply_lines(spark, state, before, second)  # stops before its version is committed
+    assert sorted(map(str, refresh.read_features(spark, state).collect())) == stored
+
+    final = refresh.refresh_features(spark, state, first.unionByName(second))
+    after = bucketed.latest_version(spark, state)
+    changed = {b for b in after.folders if after.folders[b] != before.folders[b]}
+    assert changed == {spark.range(1).select(bucketed.bucket_of(F.lit("AAA"))).first()[0]}
+    current = second.unionByName(first.filter(F.col("file_path") != paths[0]))
+    once = features.bar_features(cleaning.clean_bars(load_bar_lines(current))).select(*features.SUMMARY_COLUMNS)
+    assert final.count() == 24 and final.exceptAll(once).count() == 0
+
+
 def test_exported_files_read_back_equal(spark, sf_small):
     bars = daily_bars(dedupe_prints(spark.read.parquet(os.path.join(sf_small, "trade_prints.parquet"))))
     folder = os.path.join(tempfile.mkdtemp(prefix="export-"), "bars")
