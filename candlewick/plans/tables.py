@@ -189,6 +189,6 @@ def merge_bar_deliveries(spark: SparkSession, table_dir: str, lines: DataFrame)
         current = bucketed.read_buckets(spark, f"{table_dir}/bars", base, MERGED, buckets)
         merged = latest_per_key(current.unionByName(incoming)).withColumn("bucket", bucket)
         bucketed.write_buckets(merged, f"{table_dir}/bars", folder)
-        version = base.updated(base.number + 1, max(r.mtime for r in arrived), buckets, folder)
+        version = base.updated(buckets, folder, max(r.mtime for r in arrived))
         bucketed.commit(spark, table_dir, version)
     return read_bar_table(spark, table_dir)

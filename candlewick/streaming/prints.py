@@ -6,9 +6,10 @@ drop replayed messages with ``dropDuplicatesWithinWatermark`` (state per
 aggregate with the same partial-aggregate functions as the batch bars.
 
 * Daily bars use update mode: every micro-batch emits the days it changed,
-  and the sink keeps, per (symbol, date), the row from the latest batch.  The
-  sink writes each batch to its own folder keyed by the batch id, so a batch
-  replayed after a restart overwrites its own output instead of adding to it.
+  and the sink keeps, per (symbol, date), the row from the latest batch.  Rows
+  lie in buckets of days (:mod:`candlewick.sources.bucketed`), so a batch
+  rewrites the few days that can still change and no others.  A batch that
+  is replayed after a restart replaces its own rows.
 * Minute bars use append mode: a minute is emitted once, when the watermark
   passes its end, and never revised; the file sink's commit log makes the
   output exactly-once across restarts.
@@ -19,15 +20,15 @@ every executor reaches.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.prints import PRINT_COLUMNS, _ohlcv, instant_date, instant_wall_clock, tradable, wall_clock_instant
+from candlewick.sources import bucketed
 
-DAILY_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "n_prints")
+DAILY = "symbol string, date date, open double, high double, low double, close double, volume long, n_prints long"
+DAILY_COLUMNS = tuple(c.split()[0] for c in DAILY.split(", "))
 MINUTE_COLUMNS = ("symbol", "minute_start", "open", "high", "low", "close", "volume", "vwap", "n_prints")
 
 
@@ -63,12 +64,24 @@ def minute_bar_stream(prints: DataFrame, lateness: str = "10 minutes") -> DataFr
 
 
 def start_daily_bars(prints: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run :func:`daily_bar_stream` into ``sink_dir`` (one folder per micro-batch)."""
+    """Run :func:`daily_bar_stream` into the table in ``sink_dir``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(sink_dir, f"batch={batch_id:010d}")
-        )
+        spark = batch.sparkSession
+        base = bucketed.latest_version(spark, sink_dir)
+        # written first, as the bars come from the stream's state and are read several times
+        folder = bucketed.new_folder(base)
+        batch.write.parquet(f"{sink_dir}/batches/{folder}")
+        batch = spark.read.schema(DAILY).parquet(f"{sink_dir}/batches/{folder}")
+        bucket = bucketed.bucket_of(F.col("date"))
+        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
+        if buckets:
+            stored = bucketed.read_buckets(spark, f"{sink_dir}/bars", base, DAILY, buckets)
+            changed = batch.select(F.col("symbol").alias("s"), F.col("date").alias("d"))
+            same = F.col("symbol").eqNullSafe(F.col("s")) & (F.col("date") == F.col("d"))
+            rows = stored.join(changed, same, "left_anti").unionByName(batch)
+            bucketed.write_buckets(rows.withColumn("bucket", bucket), f"{sink_dir}/bars", folder)
+            bucketed.commit(spark, sink_dir, base.updated(buckets, folder))
 
     writer = (
         daily_bar_stream(prints)
@@ -80,11 +93,8 @@ def start_daily_bars(prints: DataFrame, sink_dir: str, checkpoint_dir: str, trig
 
 
 def read_daily_bars(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current daily bars in a sink written by :func:`start_daily_bars`: the latest batch's row per key."""
-    rows = spark.read.parquet(os.path.join(sink_dir, "batch=*"))
-    payload = [c for c in DAILY_COLUMNS if c not in ("symbol", "date")]
-    latest = rows.groupBy("symbol", "date").agg(F.max_by(F.struct(*payload), "batch_id").alias("_r"))
-    return latest.select("symbol", "date", *[F.col(f"_r.{c}").alias(c) for c in payload])
+    """Current daily bars in a sink written by :func:`start_daily_bars`; none before its first batch."""
+    return bucketed.read_buckets(spark, f"{sink_dir}/bars", bucketed.latest_version(spark, sink_dir), DAILY)
 
 
 def start_minute_bars(prints: DataFrame, sink_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
