@@ -128,7 +128,8 @@ def mixture(docs: DataFrame, **options) -> DataFrame:
 
 def _closing(left_out: DataFrame, missing: Column) -> DataFrame:
     """Per source, the running total at the document that best closes the gap, if one narrows it."""
-    gap = left_out.groupBy("source_key").agg(F.max(missing - F.col("before")).alias("gap"))
+    # stored, so that Spark knows how small it is and doesn't move the documents to join it
+    gap = settled(left_out.groupBy("source_key").agg(F.max(missing - F.col("before")).alias("gap")), "mixing_gaps")
     off = F.abs(F.col("size") - F.col("gap"))
     best = F.min(F.when(off < F.col("gap"), F.struct(off.alias("off"), F.col("before"))))
     return left_out.join(gap, "source_key").groupBy("source_key").agg(best["before"].alias("closes_at"))
