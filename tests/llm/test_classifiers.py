@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.language import BREAK, CrossParser, SuffixAutomaton, learn_languages
 from candlewick.llm.line_quality import best_labels, learn_line_quality, repeated_words, text_statistics
-from candlewick.llm.ngram_quality import ORDER, SYMBOLS, kneser_ney, with_perplexity
+from candlewick.llm.ngram_quality import ORDER, WIDE, kneser_ney, ngrams, with_perplexity
 from candlewick.llm.toxicity import learn_toxicity
 from tests.llm.rows import SCHEMA, documents, sentence
 
@@ -108,8 +108,32 @@ def test_line_labels_and_perplexity_tell_junk(spark):
     assert with_perplexity(docs, labels.limit(0)).where("kept").count() == docs.count()
 
 
-def test_probabilities_sum_to_one():
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[np.random.default_rng(2).integers(0, SYMBOLS**ORDER, 5000)] = np.random.default_rng(3).integers(1, 9, 5000)
-    sums = np.exp2(kneser_ney(counts).astype(float)).reshape(-1, SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-3)
+def test_probabilities_sum_to_one(spark):
+    rng = np.random.default_rng(2)
+    grams = ["".join(g).encode("utf-32-le") for g in product("abcdeж字😀", repeat=ORDER)]
+    counts = rng.integers(1, 9, len(grams)) * (rng.random(len(grams)) < 0.4)
+    table = spark.createDataFrame([("x", bytearray(g), int(n)) for g, n in zip(grams, counts)], "lang string, gram binary, n long")
+    sums = kneser_ney(table).groupBy(F.substring("gram", 1, (ORDER - 1) * WIDE)).agg(F.sum(F.pow(F.lit(2.0), -F.col("bits"))).alias("p"))
+    assert np.allclose([r.p for r in sums.collect()], 1, atol=1e-3)
+
+
+def test_ngrams_keep_every_character():
+    texts = ["añ字😀 b", "x", "字字"]
+    grams, which = ngrams(texts)
+    expected = [("   " + t)[k : k + ORDER] for t in texts for k in range(len(t))]
+    assert [grams[int(k)].as_py().decode("utf-32-le") for k in which] == expected
+
+
+def test_perplexity_tells_junk_in_a_rare_script(spark):
+    """Made-up words: many in Latin letters, few in Cyrillic ones, and junk of the same Cyrillic letters."""
+    rng = random.Random(8)
+    latin, cyrillic = "abcdefghijklmnopqrstuvwxyzàâäçéèêëîïôöùûüß", "абвгдежзиклмнопрсту"
+    words = {k: ["".join(rng.choices(a, k=6)) for _ in range(30)] for k, a in (("la", latin), ("cy", cyrillic))}
+    junk = lambda: " ".join("".join(rng.choices(cyrillic, k=6)) for _ in range(60))
+    rows = [(k, " ".join(rng.choices(words["la"], k=60)), "la") for k in range(400)]
+    rows += [(k, " ".join(rng.choices(words["cy"], k=60)) if k % 2 else junk(), "cy") for k in range(400, 520)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(k, int(k < 400 or k % 2)) for k in range(500)], "doc_id long, quality int")
+    kept = {r.doc_id for r in with_perplexity(docs, labels).where("kept and lang = 'cy'").collect()}
+    assert kept == set(range(401, 520, 2))
+
