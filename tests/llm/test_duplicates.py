@@ -98,3 +98,14 @@ def test_passages_are_found_and_near_misses_left(spark):
     assert got[1, 7].similarity == 1 and got[1, 7].start_word == 60 and got[1, 7].n_words == 40
     assert benchmark_passages(docs, items.limit(0)).count() == 0
     assert benchmark_passages(docs.limit(0), items).count() == 0
+
+
+def test_no_passage_near_the_limit_is_lost(spark):
+    """Made-up items, each in one document with a changed word near both ends: 49 of 61 shingles are shared."""
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(10**9)}" for _ in range(59)] for _ in range(1500)]
+    texts = [" ".join([*w[:2], "changed", *w[3:56], "changed", *w[57:]]) for w in items]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}
