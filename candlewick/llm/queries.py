@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from candlewick.llm.decontaminate import benchmark_passages
 from candlewick.llm.frames import settled
 from candlewick.llm.language import learn_languages
+from candlewick.llm.lexical_search import ranked_documents
 from candlewick.llm.line_quality import learn_line_quality
 from candlewick.llm.mixing import mixture_copies, word_count
 from candlewick.llm.ngram_quality import with_perplexity
+from candlewick.llm.packing import packed_sequences
 from candlewick.llm.sharding import interleaved_shards
 from candlewick.llm.simhash import near_duplicates
+from candlewick.llm.source_audit import source_divergence
 from candlewick.llm.token_lengths import length_histogram
 from candlewick.llm.toxicity import learn_toxicity
 from candlewick.llm.warc import read_archives, write_archives
@@ -22,6 +25,7 @@ from candlewick.session import run_dir
 from candlewick.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def is_held_out() -> Column:
@@ -112,3 +116,24 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count().alias("words"))
     taken = mixture_copies(settled(docs, "document_words"), weights=(5, 2, 1), max_copies=3, size=F.col("words"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def training_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies in training sequences of 4096 tokens.
+
+    The vocabulary file lies in ``tokenizer_dir``, by default the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
+    pieces = packed_sequences(read_table(spark, tables_dir, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in the terms they use, and which terms set each one apart."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
