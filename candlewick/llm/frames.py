@@ -11,14 +11,14 @@ from candlewick.session import run_dir
 ROWS_PER_BUCKET = 20_000
 
 
-def settled(df: DataFrame, job: str) -> DataFrame:
+def settled(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder in the shared folder and read it back.
 
     This cuts the lineage, lets several later steps reuse the rows, and gives
     the planner their real size, so that it broadcasts them only when small.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -168,15 +169,27 @@ class LanguageModel:
         return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), best(F.lower(text).cast("binary"))).otherwise(undetermined)
 
 
-def learn_languages(labelled: DataFrame, texts_per_language: int = 64, chars_per_text: int = 600) -> LanguageModel:
+def learn_languages(
+    labelled: DataFrame, texts_per_language: int = 32, chars_per_language: int = 40_000, chars_in_all: int = 2_000_000
+) -> LanguageModel:
     """Collect reference text from ``labelled`` (columns ``text`` and ``lang``).
 
-    The sample is bounded: at most ``texts_per_language`` texts for each
-    language and ``chars_per_text`` characters of each.  It fits the
-    classifier only; predictions read whole texts.
+    A language's reference is made of whole texts, at most
+    ``texts_per_language``, and ends before it exceeds ``chars_per_language``;
+    with very many languages each gets its part of ``chars_in_all``, which
+    bounds the memory of a worker.  One text is taken however long it is;
+    short ones are preferred.  The sample fits the classifier only;
+    predictions read whole texts.
     """
-    cut = text_sample(labelled, "lang", texts_per_language).select("lang", F.lower(F.substring("text", 1, chars_per_text)).alias("text"))
-    parts: dict[str, list[str]] = {}
-    for row in cut.where(F.col("text").rlike(r"\p{L}")).collect():
-        parts.setdefault(row.lang, []).append(row.text)
-    return LanguageModel({lang: "\n".join(sorted(texts)).encode() for lang, texts in parts.items()})
+    longest = 4 * chars_per_language // texts_per_language
+    sample = text_sample(labelled, "lang", texts_per_language, longest=longest).select("lang", F.lower("text").alias("text"))
+    texts: dict[str, list[str]] = {}
+    for row in sample.where(F.col("text").rlike(r"\p{L}")).toLocalIterator():
+        texts.setdefault(row.lang, []).append(row.text)
+    room = min(chars_per_language, chars_in_all // max(1, len(texts)))
+    references = {}
+    for lang, own in texts.items():
+        own.sort(key=lambda t: (len(t) > longest, crc32(t.encode())))
+        ends = np.cumsum([len(t) for t in own])
+        references[lang] = "\n".join(own[: max(1, int((ends <= room).sum()))]).encode()
+    return LanguageModel(references)

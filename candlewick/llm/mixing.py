@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int
     capped = F.col("cap") <= F.col("weight") * F.col("level")
     level = F.min(F.when(~capped, F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(everything)["level"]
     target = F.when(capped, F.col("cap").cast("double")).otherwise(F.col("weight") * level)
-    return table.select("source", "n", "source_size", target.alias("target"))
+    return table.select(*sizes.columns, target.alias("target"))
 
 
 def _with_copies(
@@ -50,15 +50,18 @@ def _with_copies(
     size: Column | None = None,
 ) -> DataFrame:
     """The rows of ``docs`` packed as ``row``, with the columns that ``mixture_copies`` adds."""
+    words = word_count() if size is None else size
     rows = docs.select(
         packed(docs).alias("row"),
         F.col("source"),
-        (word_count() if size is None else size).alias("size"),
+        words.alias("size"),
         F.col("doc_id").alias("id"),
         unit_hash(F.lit(seed), *(docs[c] for c, kind in docs.dtypes if "map<" not in kind)).alias("draw"),
-        (F.col(preference).cast("double") if preference else F.lit(1.0)).alias("liking"),
+        (F.col(preference).cast("double") if preference else F.log2(words + 2)).alias("liking"),
     )
-    sizes = rows.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("source_size"))
+    rows = rows.withColumn("liking", F.when(F.col("liking") > 0, F.col("liking")).otherwise(1.0))
+    liked = F.sum(F.col("size") * F.col("liking")).alias("liked")
+    sizes = rows.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("source_size"), liked)
     targets = settled(source_targets(sizes, weights, max_copies), "mixing_targets")
     total = targets.agg(F.sum("n")).first()[0] or 0
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
@@ -68,21 +71,23 @@ def _with_copies(
         F.col("source").alias("s"),
         "source_size",
         "target",
+        "liked",
         F.xxhash64("source", F.col("source").isNull()).alias("source_key"),
         whole.alias("whole"),
         F.greatest(F.lit(0.0), ratio - whole).alias("fraction"),
     )
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
 
-    liking = F.when(F.col("liking") > 0, F.col("liking")).otherwise(1.0)
-    chance = F.least(F.greatest(F.col("fraction") * liking, F.lit(1e-9)), F.lit(1 - 1e-9))
+    # scaled so that the words expected from a source are its missing ones
+    liking = F.coalesce(F.try_divide(F.col("liking") * F.col("source_size"), "liked"), F.lit(1.0))
+    chance = F.least(F.greatest(F.col("fraction") * liking, F.lit(1e-9)), F.lit(1 - 1e-6))
     draw = F.greatest(F.col("draw"), F.lit(1e-17))
     odds = draw / (1 - draw)
     rows = rows.withColumn("rank", odds / (chance / (1 - chance)))
-    # with equal inclusion probabilities this is the draw itself, so buckets are even
+    # near the draw itself, so buckets are about even
     level = F.least(F.greatest(F.col("fraction"), F.lit(1e-9)), F.lit(1 - 1e-9))
     scaled = F.col("rank") * (level / (1 - level))
-    rows = rows.withColumn("spread", scaled / (1 + scaled)).drop("draw", "liking")
+    rows = rows.withColumn("spread", scaled / (1 + scaled)).drop("draw", "liking", "liked")
     order = ["spread", "rank", "id", "size"]
     rows = with_running_totals(rows, ["source_key"], "spread", order, total, before=F.col("size"))
     missing = F.col("fraction") * F.col("source_size")
@@ -102,9 +107,10 @@ def mixture_copies(docs: DataFrame, **options) -> DataFrame:
     Pareto order sampling: documents rank by the odds of a random draw over
     the odds of their inclusion, and the first ones that fit into the missing
     words are taken.  One more document per source, the one whose size comes
-    nearest to the gap that is left, closes it.  All documents of a source
-    have inclusion probability ``f``, unless the option ``preference`` names a column of
-    positive numbers that scales it.
+    nearest to the gap that is left, closes it.  Longer documents are likelier:
+    inclusion probabilities grow with the logarithm of the number of words, or
+    with the positive numbers in the column that the option ``preference``
+    names, and are ``f`` for the average word of a source.
 
     Adds ``size`` (words), ``source_size``, ``target`` (both of the source)
     and ``copies``; they replace columns of the same names.  Every row stays,

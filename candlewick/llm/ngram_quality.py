@@ -17,9 +17,9 @@ ORDER = 4
 #: Bytes of a character in an n-gram.
 WIDE = 4
 #: Documents are dealt into parts of about this many characters, which share what they look up.
-PART_CHARS = 16_000_000
+PART_CHARS = 8_000_000
 #: Characters whose n-grams are coded together.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 
 
 def ranked(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

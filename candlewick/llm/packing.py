@@ -97,7 +97,7 @@ def packed_sequences(docs: DataFrame, vocabulary_file: str, capacity: int = 4096
     Repeated rows and rows without an id are documents like any other.
     """
     ids = token_ids(F.col("text"), vocabulary_file, end)
-    tokens = settled(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", ids.alias("ids")), "packing_tokens")
+    tokens = settled(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", ids.alias("ids")), "packing_tokens", "zstd")
     lengths = settled(tokens.select("row", (F.octet_length("ids") / 4).cast("long").alias("n")), "packing_lengths")
     before = Window.partitionBy("sequence_id").orderBy("row", "start").rowsBetween(Window.unboundedPreceding, -1)
     pieces = placed_lengths(lengths, capacity, padding)

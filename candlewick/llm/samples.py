@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def text_sample(docs: DataFrame, by: str, per_value: int, labels: DataFrame | None = None) -> DataFrame:
+def text_sample(docs: DataFrame, by: str, per_value: int, labels: DataFrame | None = None, longest: int | None = None) -> DataFrame:
     """Up to ``per_value`` different texts for each value of ``by``.
 
     ``by`` is a column of ``docs``, or of ``labels``, which is then matched by
@@ -15,11 +15,13 @@ def text_sample(docs: DataFrame, by: str, per_value: int, labels: DataFrame | No
     once and the choice doesn't depend on how rows are stored.  Only hashes
     are joined and aggregated; the chosen texts are then fetched by their
     hashes, which are at most ``per_value`` for each value and so may be
-    broadcast.  Rows with a NULL text or value are left out.  Returns ``by``
+    broadcast.  Texts of more than ``longest`` characters are taken only where
+    a bucket has no other.  Rows with a NULL text or value are left out.  Returns ``by``
     and ``text``.
     """
     hashed = docs.where(F.col("text").isNotNull()).withColumn("h", F.xxhash64("text"))
-    marked = hashed.select("doc_id", "h").join(labels.select("doc_id", by), "doc_id") if labels else hashed.select("h", by)
+    hashed = hashed.withColumn("long", F.length("text") > longest if longest else F.lit(False))
+    marked = hashed.select("doc_id", "h", "long").join(labels.select("doc_id", by), "doc_id") if labels else hashed.select("h", "long", by)
     marked = marked.where(F.col(by).isNotNull())
-    chosen = marked.groupBy(by, F.pmod("h", F.lit(per_value)).alias("bucket")).agg(F.min("h").alias("h")).drop("bucket")
+    chosen = marked.groupBy(by, F.pmod("h", F.lit(per_value)).alias("bucket")).agg(F.min(F.struct("long", "h")).alias("first")).select(by, "first.h")
     return hashed.select("h", "text").join(F.broadcast(chosen), "h").dropDuplicates([by, "h"]).select(by, "text")

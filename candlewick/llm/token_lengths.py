@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,6 +17,10 @@ from candlewick.llm.frames import settled, with_running_totals
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space (as the pattern above understands it) that are too long for the library to split.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     """Built once per worker process from the lines of a rank file."""
@@ -23,6 +28,20 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Tokens of a text.
+
+    A run of white space is split off without its last character, which
+    belongs to what follows, so long runs can be encoded on their own.
+    """
+    n, start = 0, 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        n += len(encoding.encode_ordinary(text[start : gap.start()])) + len(encoding._encode_single_piece(text[gap.start() : end]))
+        start = end
+    return n + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_count(text: Column, rank_file: str) -> Column:
     """Tokens of a whole text under a byte-level BPE vocabulary; 0 if it is NULL.
 
@@ -33,8 +52,8 @@ def token_count(text: Column, rank_file: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = _encoding(ranks).encode_ordinary
-        return pa.array([len(encode(t)) if t else 0 for t in texts.to_pylist()], pa.int64())
+        encoding = _encoding(ranks)
+        return pa.array([count_tokens(encoding, t) if t else 0 for t in texts.to_pylist()], pa.int64())
 
     return count(text)
 

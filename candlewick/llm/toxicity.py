@@ -14,6 +14,8 @@ from candlewick.llm.samples import text_sample
 SLOTS = 1 << 20
 #: Lengths of word beginnings in bytes.
 BEGINNINGS = (4, 5, 6, 7)
+#: Penalties to choose from, the strongest first.
+SPARSITIES = (0.02, 0.01, 0.005, 0.0025)
 #: Upper case to lower case, ASCII punctuation and control characters to spaces.
 PLAIN = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -40,7 +42,7 @@ def _rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_positive_unlabelled(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 200, sparsity: float = 0.006, min_z: float = 2.5
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, sparsity: float, steps: int = 200, min_z: float = 2.5
 ) -> tuple[np.ndarray, float]:
     """Weights and offset of a logistic model, by non-negative positive-unlabelled learning.
 
@@ -87,6 +89,27 @@ def fit_positive_unlabelled(
     return weights, float(offset)
 
 
+def unseen_risk(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, sparsity: float, folds: int = 5) -> np.ndarray:
+    """The risk on texts that the model didn't learn from, for each fold; it needs no negative labels."""
+    risks = []
+    for k in range(folds):
+        rest = [[t for i, t in enumerate(texts) if i % folds != k] for texts in (positive, unlabelled)]
+        weights, offset = fit_positive_unlabelled(*rest, prior, sparsity)
+        p, u = (np.array([weights[t].sum(dtype=float) + offset for t in texts[k::folds]]) for texts in (positive, unlabelled))
+        loss = lambda margin: np.logaddexp(0, -margin).mean()
+        risks.append(prior * loss(p) + max(0.0, loss(-u) - prior * loss(-p)))
+    return np.array(risks)
+
+
+def best_sparsity(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> float:
+    """The strongest penalty whose risk is within a standard error of the least one."""
+    if min(len(positive), len(unlabelled)) < 5:
+        return SPARSITIES[0]
+    risks = np.array([unseen_risk(positive, unlabelled, prior, s) for s in SPARSITIES])
+    least = risks[risks.mean(axis=1).argmin()]
+    return SPARSITIES[int(np.argmax(risks.mean(axis=1) <= least.mean() + least.std(ddof=1) / np.sqrt(len(least))))]
+
+
 class ToxicityModel:
     """Word weights to be applied to a column of texts."""
 
@@ -114,8 +137,9 @@ def learn_toxicity(
     Uses the texts of confirmed toxic documents, and texts of all documents as
     unlabelled ones.  Both samples are bounded by ``n_toxic`` and
     ``n_unlabelled``.  ``prior`` is the share of toxic documents in the
-    corpus; by default the share among labelled ones.  Without a toxic example
-    every score is 0.
+    corpus; by default the share among labelled ones.  Cross-validation on
+    the same texts chooses the penalty.
+    Without a toxic example every score is 0.
     """
     toxic = labels.where("toxic = 1").select("doc_id", "toxic")
     positive = text_sample(docs.select("doc_id", "text"), "toxic", n_toxic, toxic)
@@ -127,4 +151,4 @@ def learn_toxicity(
     if prior is None:
         seen = docs.select("doc_id").join(labels, "doc_id").agg(F.avg(F.col("toxic").cast("double"))).first()[0]
         prior = min(max(seen, 0.001), 0.9)
-    return ToxicityModel(*fit_positive_unlabelled(texts[1], texts[0], prior))
+    return ToxicityModel(*fit_positive_unlabelled(texts[1], texts[0], prior, best_sparsity(texts[1], texts[0], prior)))

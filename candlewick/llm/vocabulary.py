@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from candlewick.llm.simhash import word_pieces
 
 #: Encoded words that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Stands between words that are encoded together.
 BETWEEN = "\x01"
 MARKS = b".,;:!?"

@@ -7,11 +7,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from candlewick.llm.language import BREAK, CrossParser, SuffixAutomaton, learn_languages
 from candlewick.llm.line_quality import best_labels, learn_line_quality, repeated_words, text_statistics
 from candlewick.llm.ngram_quality import ORDER, WIDE, kneser_ney, ngrams, with_perplexity
+from candlewick.llm.token_lengths import SPLIT, count_tokens
 from candlewick.llm.toxicity import learn_toxicity
 from tests.llm.rows import SCHEMA, documents, sentence
 
@@ -137,3 +139,25 @@ def test_perplexity_tells_junk_in_a_rare_script(spark):
     kept = {r.doc_id for r in with_perplexity(docs, labels).where("kept and lang = 'cy'").collect()}
     assert kept == set(range(401, 520, 2))
 
+
+
+def test_languages_learn_from_whole_texts_of_any_length(spark):
+    """Texts that open with a header in another language, and a language of one long text."""
+    rng = random.Random(9)
+    header = sentence(rng, "en", 200)
+    rows = [(header + " " + sentence(rng, "fr", 900), "fr") for _ in range(5)] + [(sentence(rng, "en", 20_000), "en")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [(sentence(rng, lang, 40), lang) for lang in ("en", "fr") for _ in range(5)]
+    got = spark.createDataFrame(texts, "text string, lang string").select("lang", model(F.col("text"))["lang"].alias("p")).collect()
+    assert all(r.lang == r.p for r in got)
+
+
+def test_long_white_space_is_counted_exactly():
+    """A made-up vocabulary of all bytes and runs of two, four and eight spaces."""
+    ranks = {bytes([b]): b for b in range(256)} | {b" " * n: 256 + k for k, n in enumerate((2, 4, 8))}
+    encoding = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for n in (1, 7, 9_999, 10_000, 10_001, 20_008):
+        for text in (" " * n, "a" + " " * n + "b", "\n" + " " * n + "\tb", "a" + " " * n):
+            assert count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    # all but one of the spaces in eights and the rest, and that one with the letter
+    assert count_tokens(encoding, "a" + " " * 1_000_000 + "b") == 1 + 999_999 // 8 + 3 + 2

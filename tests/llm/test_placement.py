@@ -72,3 +72,19 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert interleaved_shards(none, 4).count() == 0
     assert mixture(none).count() == 0
+
+
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    rows = [(k, "s", 10, 3.0 if k % 2 else 1.0) for k in range(400)] + [(1000, "t", 1000, 1.0)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, words long, liked double").cache()
+    shares = {0: [], 1: []}
+    for seed in range(8):
+        options = {"weights": (1, 2), "preference": "liked", "size": F.col("words"), "seed": seed}
+        taken = mixture_copies(df, **options).where("source = 's'").collect()
+        assert taken[0].target == pytest.approx(5000 / 3)
+        for odd in (0, 1):
+            own = [r.copies for r in taken if r.doc_id % 2 == odd]
+            shares[odd].append(sum(own) / len(own))
+    # five twelfths of the words, and three times the odds for every other document
+    assert sum(shares[0]) / 8 == pytest.approx(5 / 24, abs=0.05)
+    assert sum(shares[1]) / 8 == pytest.approx(15 / 24, abs=0.05)
