@@ -8,9 +8,10 @@ next one, so a stage reads its input once and a lost executor costs little.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import benchmark_passages
-from candlewick.llm.frames import settled
+from candlewick.llm.frames import packed, settled, unpacked
 from candlewick.llm.mixing import mixture
 from candlewick.llm.ngram_quality import fluent_documents
 from candlewick.llm.sharding import interleaved_shards
@@ -23,21 +24,31 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return fluent_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop near-duplicates; the document with the smallest id of each group stays.
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """The rows of ``docs`` packed as ``document``, each with a ``row`` number, so that missing or repeated ids don't matter."""
+    return settled(docs.select(F.monotonically_increasing_id().alias("row"), packed(docs).alias("document")), job)
+
+
+def without(rows: DataFrame, dropped: DataFrame, job: str) -> DataFrame:
+    """The documents of ``rows`` whose number isn't in ``dropped``."""
+    kept = rows.join(settled(dropped.select("row").distinct(), job), "row", "left_anti")
+    return unpacked(kept, "document")
 
-    Rows that share an id are one document.  Rows without an id stay.
-    """
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    copies = settled(groups.where("doc_id > component_id").select("doc_id").distinct(), "near_duplicate_ids")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop near-duplicates; of each group one row stays, that with the smallest id (rows without an id come last)."""
+    rows = numbered(docs, "near_duplicate_rows")
+    order = F.struct(F.col("document.doc_id").isNull(), F.col("document.doc_id").alias("id"), "row")
+    groups = near_duplicates(rows.select(order.alias("doc_id"), "document.text"), shingle_words=4, max_bits=4)
+    return without(rows, groups.where("doc_id != component_id").select("doc_id.row"), "near_duplicate_numbers")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    leaked = settled(leaks.select("doc_id").distinct(), "leaked_ids")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Drop rows whose text contains a benchmark item."""
+    rows = numbered(docs, "contaminated_rows")
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    leaks = benchmark_passages(texts, read_table(spark, tables_dir, "benchmark"))
+    return without(rows, leaks.select(F.col("doc_id").alias("row")), "contaminated_numbers")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
