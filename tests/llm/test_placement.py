@@ -81,10 +81,10 @@ def test_documents_are_taken_as_often_as_their_odds_say(spark):
     for seed in range(8):
         options = {"weights": (1, 2), "preference": "liked", "size": F.col("words"), "seed": seed}
         taken = mixture_copies(df, **options).where("source = 's'").collect()
-        assert taken[0].target == pytest.approx(5000 / 3)
+        assert taken[0].target == 2000
         for odd in (0, 1):
             own = [r.copies for r in taken if r.doc_id % 2 == odd]
             shares[odd].append(sum(own) / len(own))
-    # five twelfths of the words, and three times the odds for every other document
-    assert sum(shares[0]) / 8 == pytest.approx(5 / 24, abs=0.05)
-    assert sum(shares[1]) / 8 == pytest.approx(15 / 24, abs=0.05)
+    # half of the words, and three times the odds for every other document
+    assert sum(shares[0]) / 8 == pytest.approx(0.25, abs=0.05)
+    assert sum(shares[1]) / 8 == pytest.approx(0.75, abs=0.05)
