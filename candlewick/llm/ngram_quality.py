@@ -100,6 +100,7 @@ def ngram_counts(packs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
                 grams, which = ngrams(texts)
                 n = np.bincount(which[np.repeat(trusted[at], lengths)], minlength=len(grams))
                 found.append(pa.table({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "n": n}))
+        pa.default_memory_pool().release_unused()
         if not found:
             return schema.empty_table()
         total = pa.concat_tables(found).group_by(["lang", "gram"]).aggregate([("n", "sum")])
@@ -159,6 +160,7 @@ def text_bits(packs: DataFrame, bits: DataFrame, row: StructType, text: str) ->
             for name, sums in total.items():
                 sums[at] = np.add.reduceat(mine[name].to_numpy()[place][which], np.cumsum(lengths) - lengths)
             chars[at] = lengths
+        pa.default_memory_pool().release_unused()  # idle workers keep what they hold
         rows = rows.drop_columns("part")
         for name, values in (total | {"chars": chars}).items():
             rows = rows.append_column(name, pa.array(values))

@@ -75,7 +75,8 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
+        pa.default_memory_pool().release_unused()  # idle workers keep what they hold
+        return pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return fingerprints(text.cast("binary"))
 
