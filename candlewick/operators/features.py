@@ -144,7 +144,7 @@ def _staged_columns(
     return lags, aggs, finish
 
 
-def _apply_stages(df: DataFrame, series: SeriesSpec, keep: tuple[str, ...], **params) -> DataFrame:
+def apply_stages(df: DataFrame, series: SeriesSpec, keep: tuple[str, ...], **params) -> DataFrame:
     lags, aggs, finish = _staged_columns(series, **params)
     staged = df.withColumns(lags).withColumns(aggs)
     return staged.select(*keep, *[c.alias(name) for name, c in finish.items()])
@@ -224,7 +224,7 @@ def add_features_split(
         raise ValueError("chunk_rows must be positive")
     # the mean true range reads one close more than its frame has rows
     rows, chunk_series = _chunked(clean, series, chunk_rows, max(LOOKBACK, roc_n, atr_n, stoch_n))
-    out = _apply_stages(
+    out = apply_stages(
         rows,
         chunk_series,
         tuple(clean.columns) + ("_halo",),
@@ -292,8 +292,8 @@ def indicator_bundle(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     keep = KEY_COLUMNS + ("close",)
     named, shared = named_and_shared(clean)
     rows, chunks = _chunked(shared, DAILY, chunk_rows, LOOKBACK)
-    cut = _apply_stages(rows, chunks, keep + ("_halo",), mean_to_date=F.col("_mean_to_date")).filter(~F.col("_halo"))
-    both = _apply_stages(named, DAILY, keep).unionByName(cut.drop("_halo"))
+    cut = apply_stages(rows, chunks, keep + ("_halo",), mean_to_date=F.col("_mean_to_date")).filter(~F.col("_halo"))
+    both = apply_stages(named, DAILY, keep).unionByName(cut.drop("_halo"))
     return both.select(*keep, *BUNDLE_COLUMNS)
 
 
@@ -310,7 +310,7 @@ def add_features(
     No row is added or removed.  The helper ``prev_close`` is dropped;
     ``change`` and the three blend EMAs stay, as the model job keeps them.
     """
-    return _apply_stages(
+    return apply_stages(
         clean, series, tuple(clean.columns), roc_n=roc_n, atr_n=atr_n, stoch_n=stoch_n
     )
 

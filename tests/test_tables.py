@@ -101,6 +101,27 @@ def test_delivery_leaves_other_buckets_and_a_stopped_run_changes_nothing(spark):
     assert final.count() == 24 and final.exceptAll(once).count() == 0
 
 
+def test_bars_that_continue_a_series_read_no_old_bars(spark, monkeypatch):
+    """Made-up deliveries: two runs of new days, then one that restates an earlier day."""
+    lines = lambda k, days, time: [
+        _line(f"/{k}/nyse/csv/{name}.csv", time, n, f"{1 + d % 28:02d}-{1 + d // 28:02d}-2020", 10 + (d * 7 + n) % 5)
+        for name in ("AAA", "BBB")
+        for n, d in enumerate(days, 2)
+    ]
+    runs = [lines("a", range(0, 40), T1), lines("b", range(40, 43), T2), lines("c", range(43, 80), T2 + dt.timedelta(1))]
+    state, everything = tempfile.mkdtemp(prefix="tails-"), []
+    recomputed = []
+    whole = features.bar_features
+    monkeypatch.setattr(refresh.features, "bar_features", lambda bars: recomputed.append(1) or whole(bars))
+    for k, run in enumerate([*runs, lines("d", [20], T2 + dt.timedelta(2))]):
+        everything += run
+        final = refresh.refresh_features(spark, state, _lines(spark, everything))
+        once = whole(cleaning.clean_bars(load_bar_lines(_lines(spark, everything)))).select(*features.SUMMARY_COLUMNS)
+        assert final.count() == once.count() == len(everything)
+        assert final.exceptAll(once).count() == 0
+        assert len(recomputed) == (k == 3)
+
+
 def test_exported_files_read_back_equal(spark, sf_small):
     bars = daily_bars(dedupe_prints(spark.read.parquet(os.path.join(sf_small, "trade_prints.parquet"))))
     folder = os.path.join(tempfile.mkdtemp(prefix="export-"), "bars")
