@@ -272,7 +272,7 @@ def with_indicators(
 
 
 def with_next_close(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Every bar with the close of the next bar in its series, NULL on the last one.
+    """Every bar with the close and date of the next bar in its series, NULL on the last one.
 
     In a cut series, the chunk that holds a row's successor also holds the row
     itself, as a halo row at the chunk's start.  That copy is the one kept.
@@ -280,11 +280,11 @@ def with_next_close(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     named, shared = named_and_shared(clean)
     rows, chunks = _chunked(shared, DAILY, chunk_rows, 1)
     followed = rows.withColumns(
-        {"next_close": ind.leading("close", 1, chunks), "_next_halo": F.lead("_halo").over(chunks.ordered())}
+        {f"next_{c}": ind.leading(c, 1, chunks) for c in ("close", "date")} | {"_next_halo": F.lead("_halo").over(chunks.ordered())}
     )
     ends_series = F.col("_next_halo").isNull() & (F.col("_part") == F.col("_last_part"))
-    cut = followed.filter(ends_series | ~F.col("_next_halo")).select(*clean.columns, "next_close")
-    return named.withColumn("next_close", ind.leading("close", 1)).unionByName(cut)
+    cut = followed.filter(ends_series | ~F.col("_next_halo")).select(*clean.columns, "next_close", "next_date")
+    return named.withColumns({f"next_{c}": ind.leading(c, 1) for c in ("close", "date")}).unionByName(cut)
 
 
 def indicator_bundle(clean: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -71,3 +71,56 @@ def market_beta(returns: DataFrame, instruments: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("correlation"),
         )
     )
+
+
+def price_runs(daily: DataFrame) -> DataFrame:
+    """Per symbol: its longest run of rising closes and its longest run of falling ones, the earliest of equal ones.
+
+    An unchanged close ends a run and belongs to none.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    before = F.lag("close").over(by_date)
+    move = F.when(F.col("close") > before, 1).when(F.col("close") < before, -1).otherwise(0)
+    rows = daily.select("symbol", "date", move.alias("move"), before.alias("before"))
+    turn = (F.col("move") != F.coalesce(F.lag("move").over(by_date), F.lit(0))).cast("int")
+    rows = rows.withColumn("turn", turn).withColumn("run", F.sum("turn").over(by_date))
+    runs = rows.groupBy("symbol", "run", "move").agg(
+        F.count(F.lit(1)).alias("days"), F.min("date").alias("start"), F.max("date").alias("end")
+    )
+    columns, best = [F.col("symbol")], {}
+    for name, sign in (("up", 1), ("down", -1)):
+        longest = F.min(F.when(F.col("move") == sign, F.struct((-F.col("days")).alias("n"), "start", "end")))
+        best[name] = longest.alias(name)
+        columns += [F.coalesce(-F.col(f"{name}.n"), F.lit(0)).cast("long").alias(f"{name}_days")]
+        columns += [F.col(f"{name}.{x}").alias(f"{name}_{x}") for x in ("start", "end")]
+    return runs.groupBy("symbol").agg(*best.values()).select(*columns)
+
+
+def level_shifts(daily: DataFrame, slack: float = 1.0, limit: float = 10.0) -> DataFrame:
+    """Days on which a symbol's price level has shifted far beyond its usual moves.
+
+    Two sums of standardised log returns, one for each direction, lose
+    ``slack`` a day and never fall below 0; a shift is where one passes
+    ``limit``.  Such a sum is the running total less its least value so far,
+    so windows find it without a loop.  ``onset_date`` is the first day since
+    the sum was last 0 and ``factor`` the change of price since the day before.
+    """
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    so_far, whole = by_date.rowsBetween(Window.unboundedPreceding, 0), Window.partitionBy("symbol")
+    rows = daily.where((F.col("close") > 0) & (F.col("close") < F.lit(float("inf")))).select("symbol", "date", "close")
+    rows = rows.withColumn("r", F.log(F.col("close") / F.lag("close").over(by_date)))
+    rows = rows.withColumn("off", F.col("r") - F.avg("r").over(whole))
+    rows = rows.withColumn("usual", F.avg(F.abs("off")).over(whole)).withColumn("next_date", F.lead("date").over(by_date))
+    found = []
+    for name, sign in (("up", 1), ("down", -1)):
+        step = F.coalesce(sign * F.col("off") / F.col("usual") - slack, F.lit(0.0))
+        sums = rows.where("usual >= 1e-12").withColumn("total", F.sum(step).over(so_far))
+        sums = sums.withColumn("level", F.col("total") - F.min("total").over(so_far))
+        zero = F.when(F.col("level") == 0, F.struct("close", "next_date"))
+        sums = sums.withColumns({"base": F.last(zero, ignorenulls=True).over(so_far), "before": F.lag("level").over(by_date)})
+        shifts = sums.where((F.col("level") > limit) & (F.col("before") <= limit))
+        factor = F.col("close") / F.col("base.close")
+        found.append(
+            shifts.select("symbol", F.lit(name).alias("direction"), "date", F.col("base.next_date").alias("onset_date"), factor.alias("factor"))
+        )
+    return found[0].unionByName(found[1])

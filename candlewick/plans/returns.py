@@ -22,3 +22,17 @@ def risk_return_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.market_beta(daily_returns(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
+def merged_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bar per symbol and date (``close`` only), the latest delivery winning."""
+    bars = delivered_bars(bar_lines(spark, tables_dir))
+    return latest_per_key(bars.select("symbol", "date", "close", "file_mtime", "file_path", "line_no"))
+
+
+def longest_price_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.price_runs(merged_bars(spark, tables_dir))
+
+
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.level_shifts(merged_bars(spark, tables_dir))
