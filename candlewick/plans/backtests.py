@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import session
 from candlewick.operators import features
 from candlewick.operators import model as M
+from candlewick.operators.shared_fits import Model, fit_together
 from candlewick.plans.bars import clean_bars
 
-YEARS = (
-    "year int, n_train bigint, n_scored bigint, n_picked bigint, accuracy double, auc_hard double, "
-    "market_return double, pick_return double"
-)
+#: Training sets that are fitted together.
+MOST_SETS = 60
 
 
 def forecasting_rows(clean: DataFrame) -> DataFrame:
@@ -33,42 +28,42 @@ def forecasting_rows(clean: DataFrame) -> DataFrame:
         gain.alias("gain"),
     )
     rows = M.assemble(features.bar_features(clean)).select("file_path", "line_no", "features")
-    return M.with_vector(rows.join(following, ["file_path", "line_no"])).drop("features")
+    return rows.join(following, ["file_path", "line_no"])
 
 
-def backtest(spark: SparkSession, clean: DataFrame, at_once: int = 8) -> DataFrame:
+def backtest(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Per calendar year: fit the base SVM on all rows whose outcome was known before it, and score the year's rows.
 
-    The rows are stored once, by the year of their outcome; each year's
-    training reads only the folders of earlier years.
+    The rows are stored once.  The models of all years are fitted together, so
+    no year's training reads the earlier years again on its own.
     """
     path = session.run_dir(spark, "backtest")
-    forecasting_rows(clean).repartition("outcome_year").write.partitionBy("outcome_year").parquet(path)
+    forecasting_rows(clean).write.parquet(path)
     rows = spark.read.parquet(path)
     labels = rows.groupBy("outcome_year", "label").count().collect()
     years = sorted(r.year for r in rows.select("year").distinct().collect())
-
-    def replay(year: int) -> tuple:
-        known = {k: sum(r["count"] for r in labels if r.outcome_year < year and r.label == k) for k in (0, 1)}
-        scored = rows.where((F.col("year") == year) & (F.col("outcome_year") >= year))
-        if not all(known.values()):
-            n, market = scored.agg(F.count(F.lit(1)), F.avg("gain")).first()
-            return year, sum(known.values()), n, None, None, None, market, None
-        model = Pipeline(stages=[M.scaler(), M.svm()]).fit(rows.where(F.col("outcome_year") < year))
-        picked = F.col("prediction") == 1.0
-        result = model.transform(scored).agg(
-            F.count(F.lit(1)),
-            F.count_if(picked),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")),
-            M.hard_auc_column(),
-            F.avg("gain"),
-            F.avg(F.when(picked, F.col("gain"))),
-        )
-        return year, sum(known.values()), *result.first()
-
-    with ThreadPoolExecutor(at_once) as pool:
-        tasks = [pool.submit(inheritable_thread_target(spark)(replay), year) for year in years]
-        return spark.createDataFrame([t.result() for t in tasks], YEARS)
+    known = {y: [sum(r["count"] for r in labels if r.outcome_year < y and r.label == k) for k in (0, 1)] for y in years}
+    fitted, base = [y for y in years if all(known[y])], M.svm()
+    weights = []
+    for start in range(0, len(fitted), MOST_SETS):
+        some = fitted[start : start + MOST_SETS]
+        sets = sum((F.when(F.col("outcome_year") < y, 1 << k).otherwise(0).cast("long") for k, y in enumerate(some)), F.lit(0))
+        models = [Model(k, base.getRegParam(), base.getFitIntercept()) for k in range(len(some))]
+        weights += fit_together(rows.withColumn("sets", sets), models, scaled=False).tolist()
+    # one row per year
+    table = [(y, sum(known[y]), dict(zip(fitted, weights)).get(y)) for y in years]
+    table = spark.createDataFrame(table, "year int, n_train bigint, weights array<double>")
+    margin = F.aggregate(F.zip_with("weights", F.concat("features", F.array(F.lit(1.0))), lambda w, x: w * x), F.lit(0.0), lambda a, b: a + b)
+    scored = rows.join(F.broadcast(table), "year").withColumn("prediction", (margin > 0).cast("double"))
+    picked, judged = F.col("prediction") == 1.0, F.first(F.col("weights").isNotNull())
+    return scored.groupBy("year", "n_train").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.when(judged, F.count_if(picked)).alias("n_picked"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.when(judged, M.hard_auc_column()).alias("auc_hard"),
+        F.avg("gain").alias("market_return"),
+        F.avg(F.when(picked, F.col("gain"))).alias("pick_return"),
+    )
 
 
 def backtest_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,9 +24,7 @@ raw files.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +37,7 @@ from candlewick.operators import features, per_symbol
 from candlewick.operators import model as M
 from candlewick.operators.cleaning import clean_bars
 from candlewick.operators.features import MODEL_FEATURES
+from candlewick.operators.shared_fits import Model, fit_together, hard_aucs
 from candlewick.plans.bars import bar_features, forward_label
 from candlewick.sources.bar_files import read_bar_csv
 
@@ -47,15 +46,6 @@ TRAIN_RATIO = 0.7
 FOLDS = 5
 
 
-def _parallelism(spark: SparkSession) -> int:
-    """Concurrent model fits during tuning.
-
-    Each fit is a sequence of small aggregation jobs, so running a few more
-    fits than there are cores keeps the executors busy between jobs.
-    """
-    return max(2, min(16, 2 * spark.sparkContext.defaultParallelism))
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -144,70 +134,30 @@ def _grid_rows(spark: SparkSession, est: LinearSVC, grid: list, metrics: list[fl
     )
 
 
-def settings_metrics(fit_rows: DataFrame, check_rows: DataFrame, settings: list[LinearSVC]) -> list[float]:
-    """Hard-prediction ROC area on ``check_rows`` of each setting, fitting no model twice.
-
-    The settings differ in ``maxIter`` and ``tol`` only, which decide when the
-    optimizer stops and not where it goes.  So a fit that used all its
-    iterations is also the result of every tighter ``tol``, and a fit that
-    converged before that is also the result of every larger ``maxIter``.
-    """
-    fitted: list[tuple[int, float, int, float]] = []
-    metrics = [0.0] * len(settings)
-    for i in sorted(range(len(settings)), key=lambda i: (settings[i].getMaxIter(), -settings[i].getTol())):
-        most, tol = settings[i].getMaxIter(), settings[i].getTol()
-        same = [m for n, t, used, m in fitted if (n == most and t >= tol and used >= n) or (n <= most and t == tol and used < n)]
-        if same:
-            metrics[i] = same[0]
-            continue
-        model = settings[i].fit(fit_rows)
-        metrics[i] = M.hard_auc(model.transform(check_rows)).first()["auc_hard"]
-        fitted.append((most, tol, len(model.summary().objectiveHistory) - 1, metrics[i]))
-    return metrics
-
-
-def grid_search(spark: SparkSession, fold_data: list[tuple[DataFrame, DataFrame]], grid_builder=svm_grid):
+def grid_search(spark: SparkSession, rows: DataFrame, vector: str, scaled: bool, grid_builder=svm_grid):
     """Mean metric of every grid setting over the folds; returns (per-setting rows, best setting).
 
-    Each (fold, regParam, fitIntercept) is a task of its own on the driver,
-    with its own copy of the session's job properties.
+    ``rows`` has the features in ``vector``, ``label``, and the bit sets
+    ``fits`` and ``checks``: which folds a row trains and which it judges.
+    All folds and settings are fitted together, to the optimum.  ``maxIter``
+    and ``tol`` only say when to stop before it, so settings that differ in
+    these alone get the same metric.
     """
     est = M.svm()
     grid = grid_builder(est)
     settings = [est.copy(pm) for pm in grid]
-    groups: dict[tuple, list[int]] = {}
-    for i, setting in enumerate(settings):
-        groups.setdefault((setting.getRegParam(), setting.getFitIntercept()), []).append(i)
-
-    def run(rows: tuple[DataFrame, DataFrame], members: list[int]) -> list[tuple[int, float]]:
-        return list(zip(members, settings_metrics(*rows, [settings[i] for i in members])))
-
-    sums = [0.0] * len(grid)
-    with ThreadPoolExecutor(max_workers=_parallelism(spark)) as pool:
-        tasks = [
-            pool.submit(inheritable_thread_target(spark)(run), rows, members)
-            for rows in fold_data
-            for members in groups.values()
-        ]
-        for task in tasks:
-            for i, metric in task.result():
-                sums[i] += metric
-    metrics = [v / len(fold_data) for v in sums]
+    rows = stored(rows.select(vector_to_array(vector).alias("features"), "label", "fits", "checks"))
+    used = rows.agg(F.bit_or("fits"), F.bit_or("checks")).first()
+    folds = [k for k in range(63) if (used[0] or 0) & (used[1] or 0) >> k & 1]
+    kinds = sorted({(s.getRegParam(), s.getFitIntercept()) for s in settings})
+    models = [Model(k, *kind) for kind in kinds for k in folds]
+    weights = fit_together(rows.withColumn("sets", F.col("fits")), models, scaled)
+    aucs = hard_aucs(rows.withColumn("sets", F.col("checks")), models, weights).reshape(len(kinds), -1).mean(axis=1)
+    metrics = [float(aucs[kinds.index((s.getRegParam(), s.getFitIntercept()))]) for s in settings]
     best = max(range(len(grid)), key=lambda i: metrics[i])
     return _grid_rows(spark, est, grid, metrics), settings[best]
 
 
-def scaled_folds(fold_data: list[tuple[DataFrame, DataFrame]], stages_before: list | None) -> list[tuple[DataFrame, DataFrame]]:
-    """Fit ``stages_before`` (the scaler) on each fold's training rows, once per fold, and apply them to both sides."""
-    if not stages_before:
-        return fold_data
-    out = []
-    for fit_rows, check_rows in fold_data:
-        fitted = Pipeline(stages=list(stages_before)).fit(fit_rows)
-        out.append((fitted.transform(fit_rows), fitted.transform(check_rows)))
-    return out
-
-
 def cross_validate(
     spark: SparkSession,
     train: DataFrame,
@@ -219,12 +169,14 @@ def cross_validate(
     """Tune the SVM over the grid with seeded hash folds; returns (per-setting rows, best model).
 
     Folds come from the row hash, so they do not depend on partitioning.
-    ``stages_before`` puts extra stages (the scaler) inside each fold.  The
-    best setting is fitted again on all of ``train``.
+    With ``stages_before`` (the scaler) each fold is scaled by its own training
+    rows.  The best setting is fitted again on all of ``train``.
     """
-    data = train.withColumn("fold", M.fold_id(folds, seed))
-    fold_data = [(data.filter(F.col("fold") != i), data.filter(F.col("fold") == i)) for i in range(folds)]
-    rows, best = grid_search(spark, scaled_folds(fold_data, stages_before), grid_builder)
+    own = F.expr("shiftleft(1L, fold)")
+    data = train.withColumn("fold", M.fold_id(folds, seed).cast("int"))
+    data = data.withColumns({"checks": own, "fits": F.lit((1 << folds) - 1).cast("long").bitwiseXOR(own)})
+    vector = "vec" if stages_before else "scaled_vec"
+    rows, best = grid_search(spark, data, vector, not stages_before, grid_builder)
     return rows, Pipeline(stages=[*(stages_before or []), best]).fit(train)
 
 
@@ -236,37 +188,34 @@ def tune_svm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def walk_forward_folds(train: DataFrame, folds: int = FOLDS) -> list[tuple[DataFrame, DataFrame]]:
-    """Time-ordered folds: fold ``i`` trains on dates before cut ``i`` and validates up to cut ``i + 1``.
+def walk_forward_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """``train`` with time-ordered folds: fold ``i`` trains on dates before cut ``i`` and validates up to cut ``i + 1``.
 
     The cuts are date quantiles of the training rows (one approximate
     quantile job), so every validation block follows all of its training rows.
+    Rows without a date are left out.
     """
-    day = F.unix_date("date")
-    dated = train.filter(F.col("date").isNotNull()).withColumn("_day", day)
+    dated = train.filter(F.col("date").isNotNull()).withColumn("_day", F.unix_date("date"))
     probs = [i / (folds + 1) for i in range(1, folds + 1)]
     # with few distinct dates some cuts coincide, or fall on the first date
     first = dated.agg(F.min("_day")).first()[0]
     cuts = sorted({c for c in dated.approxQuantile("_day", probs, 1e-4) if c > first})
     if not cuts:
         raise ValueError("walk-forward folds need rows of at least two dates")
-    bounds = cuts + [float("inf")]
-    out = []
-    for i in range(len(cuts)):
-        fit_rows = dated.filter(F.col("_day") < F.lit(bounds[i]))
-        check_rows = dated.filter((F.col("_day") >= F.lit(bounds[i])) & (F.col("_day") < F.lit(bounds[i + 1])))
-        out.append((fit_rows, check_rows))
-    return out
+    bits = {"fits": F.lit(0), "checks": F.lit(0)}
+    for i, (start, end) in enumerate(zip(cuts, [*cuts[1:], float("inf")])):
+        bits["fits"] += F.when(F.col("_day") < start, 1 << i).otherwise(0)
+        bits["checks"] += F.when((F.col("_day") >= start) & (F.col("_day") < end), 1 << i).otherwise(0)
+    return dated.withColumns({name: bit.cast("long") for name, bit in bits.items()}).drop("_day")
 
 
 def walk_forward_tune(spark: SparkSession, train: DataFrame, folds: int = FOLDS, grid_builder=svm_grid):
     """Grid search scored on walk-forward folds; returns (per-setting rows, best model refitted on all rows).
 
-    ``train`` has unscaled vectors (``vec``): each fold's scaler sees only the
-    rows before its validation block.
+    ``train`` has unscaled vectors (``vec``): each fold is scaled by the rows
+    before its validation block.
     """
-    fold_data = [tuple(map(stored, pair)) for pair in scaled_folds(walk_forward_folds(train, folds), [M.scaler()])]
-    rows, best = grid_search(spark, fold_data, grid_builder)
+    rows, best = grid_search(spark, walk_forward_folds(train, folds), "vec", False, grid_builder)
     return rows, Pipeline(stages=[M.scaler(), best]).fit(train)
 
 

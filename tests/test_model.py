@@ -7,6 +7,7 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import cleaning, features
 from candlewick.operators import model as M
+from candlewick.operators.shared_fits import Model, fit_together, hard_aucs
 from candlewick.plans import training
 from candlewick.sources.bar_files import read_bar_csv
 
@@ -103,11 +105,29 @@ def test_small_grid_picks_best_mean_metric(spark):
     assert best.stages[-1].getRegParam() == top["reg_param"]
 
 
-def test_reused_fits_equal_direct_ones(spark):
-    data = _separable(spark)
-    settings = [M.svm(maxIter=n, tol=t, regParam=0.1) for n in (3, 40, 80) for t in (1e-6, 1e-2)]
-    direct = [M.hard_auc(s.fit(data).transform(data)).first()["auc_hard"] for s in settings]
-    assert training.settings_metrics(data, data, settings) == direct
+def test_fits_made_together_reach_the_optimum(spark):
+    """Two training sets and all settings at once; the loss is convex, so no step may lower it."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 3)) * [1, 5, 0.2]
+    y = (x @ [1, -0.1, 3] + rng.normal(size=400) > 0.3).astype(int)
+    rows = spark.createDataFrame([(v.tolist(), int(c), 3 if k % 2 else 1) for k, (v, c) in enumerate(zip(x, y))], "features array<double>, label int, sets long")
+    models = [Model(k, reg, intercept) for k in (0, 1) for reg in (0.01, 1.0) for intercept in (True, False)]
+    weights = fit_together(rows, models, scaled=False)
+    for m, w, auc in zip(models, weights, hard_aucs(rows, models, weights)):
+        mine = np.arange(400) % 2 == 1 if m.rows else np.ones(400, bool)
+        spread = x[mine].std(axis=0, ddof=1)
+
+        def loss(scaled, offset):
+            margins = (x[mine] / spread @ scaled + offset) * (2 * y[mine] - 1)
+            return np.maximum(0, 1 - margins).mean() + m.reg_param / 2 * (scaled @ scaled)
+
+        least = loss(w[:3] * spread, w[3])
+        for size in (1.0, 0.3, 0.1, 0.03):
+            for step in rng.normal(size=(200, 4)) * size * [1, 1, 1, m.fit_intercept]:
+                assert least <= loss(w[:3] * spread + step[:3], w[3] + step[3]) + 2e-3
+        assert m.fit_intercept or w[3] == 0
+        up = x[mine] @ w[:3] + w[3] > 0
+        assert auc == pytest.approx((up[y[mine] == 1].mean() + (~up)[y[mine] == 0].mean()) / 2)
 
 
 def _one_setting(est):
@@ -116,7 +136,9 @@ def _one_setting(est):
 
 def test_walk_forward_folds_follow_their_training_rows(spark):
     rows = M.with_vector(_separable(spark).drop("vec", "scaled_vec")).withColumn("date", F.expr("date_add(date'2020-01-01', int(line_no div 50))"))
-    for fit_rows, check_rows in training.walk_forward_folds(rows):
+    folded = training.walk_forward_folds(rows).cache()
+    for k in range(folded.agg(F.max("checks")).first()[0].bit_length()):
+        fit_rows, check_rows = (folded.where(F.col(side).bitwiseAND(1 << k) > 0) for side in ("fits", "checks"))
         assert fit_rows.agg(F.max("date")).first()[0] < check_rows.agg(F.min("date")).first()[0]
     metrics, best = training.walk_forward_tune(spark, rows, grid_builder=_one_setting)
     assert metrics.count() == 1 and len(best.stages) == 2
