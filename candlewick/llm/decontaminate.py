@@ -173,7 +173,7 @@ def benchmark_passages(
 
     @F.arrow_udf("array<struct<start: long, fingerprint: long, shingles: array<long>>>")
     def windows(texts: pa.Array) -> pa.Array:
-        found = [suspicious_windows(shingles(t), filter_.value, widths, similarity) for t in map(pa.Scalar.as_py, texts)]
+        found = [suspicious_windows(shingles(t), filter_.value, widths, similarity) for t in (t.as_py() for t in texts)]
         return pa.array(found, pa.list_(window))
 
     candidates = docs.where("doc_id is not null").select("doc_id", windows(F.lower("text").cast("binary")).alias("w"))
