@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.session import run_dir
@@ -22,6 +25,23 @@ def settled(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 2_500) -> Iterator[None]:
+    """Jobs that run inside send at most ``rows`` rows at a time to Python workers.
+
+    Each task keeps whole batches outside the JVM's heap, several times over.
+    With long texts and Spark's usual 10,000 rows that takes 150 MB a task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if int(before) <= 0 or int(before) > rows:
+        spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def packed(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that working columns can't clash with them."""
     return F.struct(*(df[f"`{c.replace('`', '``')}`"] for c in df.columns))
