@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import benchmark_passages
-from candlewick.llm.frames import packed, settled, unpacked
+from candlewick.llm.frames import packed, settled, short_batches, unpacked
 from candlewick.llm.mixing import mixture
 from candlewick.llm.ngram_quality import fluent_documents
 from candlewick.llm.sharding import interleaved_shards
@@ -21,7 +21,8 @@ from candlewick.sources.tables import read_table
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted text finds unlikely."""
-    return fluent_documents(docs, read_table(spark, tables_dir, "labels"))
+    with short_batches(spark):
+        return settled(fluent_documents(docs, read_table(spark, tables_dir, "labels")), "fluent_documents", "zstd")
 
 
 def numbered(docs: DataFrame, job: str) -> DataFrame:
@@ -39,16 +40,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Drop near-duplicates; of each group one row stays, that with the smallest id (rows without an id come last)."""
     rows = numbered(docs, "near_duplicate_rows")
     order = F.struct(F.col("document.doc_id").isNull(), F.col("document.doc_id").alias("id"), "row")
-    groups = near_duplicates(rows.select(order.alias("doc_id"), "document.text"), shingle_words=4, max_bits=4)
-    return without(rows, groups.where("doc_id != component_id").select("doc_id.row"), "near_duplicate_numbers")
+    with short_batches(spark):
+        groups = near_duplicates(rows.select(order.alias("doc_id"), "document.text"), shingle_words=4, max_bits=4)
+        return without(rows, groups.where("doc_id != component_id").select("doc_id.row"), "near_duplicate_numbers")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop rows whose text contains a benchmark item."""
     rows = numbered(docs, "contaminated_rows")
     texts = rows.select(F.col("row").alias("doc_id"), "document.text")
-    leaks = benchmark_passages(texts, read_table(spark, tables_dir, "benchmark"))
-    return without(rows, leaks.select(F.col("doc_id").alias("row")), "contaminated_numbers")
+    with short_batches(spark):
+        leaks = benchmark_passages(texts, read_table(spark, tables_dir, "benchmark"))
+        return without(rows, leaks.select(F.col("doc_id").alias("row")), "contaminated_numbers")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
