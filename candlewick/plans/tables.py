@@ -10,9 +10,11 @@ when a job is called without one it uses a fresh folder under the shared
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import session
@@ -21,7 +23,7 @@ from candlewick.operators.prints import daily_bars
 from candlewick.plans import bars as bar_jobs
 from candlewick.plans.prints import dedupe_prints
 from candlewick.sources import bucketed
-from candlewick.sources.bar_files import LOADED_COLUMNS, load_bar_lines, read_bar_csv
+from candlewick.sources.bar_files import BAR_NUMBERS, LOADED_COLUMNS, load_bar_lines, read_bar_csv
 
 FEATURE_TABLE_COLUMNS = ("year",) + features.SUMMARY_COLUMNS
 
@@ -180,6 +182,12 @@ def merge_bar_deliveries(spark: SparkSession, table_dir: str, lines: DataFrame)
     effect as a whole (:mod:`candlewick.sources.bucketed`).  Merging the same
     files again gives the same content.
     """
+    _merge_lines(spark, table_dir, lines, latest_per_key)
+    return read_bar_table(spark, table_dir)
+
+
+def _merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what ``choose`` keeps of the stored and the delivered bars together, bucket by bucket."""
     incoming = delivered_bars(lines).select(*MERGED_COLUMNS, F.col("file_mtime").cast("timestamp_ntz").alias("file_mtime"))
     bucket = bucketed.bucket_of(F.col("symbol"))
     arrived = incoming.groupBy(bucket.alias("bucket")).agg(F.max("file_mtime").alias("mtime")).collect()
@@ -187,8 +195,58 @@ def merge_bar_deliveries(spark: SparkSession, table_dir: str, lines: DataFrame)
         base = bucketed.latest_version(spark, table_dir)
         buckets, folder = [r.bucket for r in arrived], bucketed.new_folder(base)
         current = bucketed.read_buckets(spark, f"{table_dir}/bars", base, MERGED, buckets)
-        merged = latest_per_key(current.unionByName(incoming)).withColumn("bucket", bucket)
+        merged = choose(current.unionByName(incoming)).withColumn("bucket", bucket)
         bucketed.write_buckets(merged, f"{table_dir}/bars", folder)
         version = base.updated(buckets, folder, max(r.mtime for r in arrived))
         bucketed.commit(spark, table_dir, version)
-    return read_bar_table(spark, table_dir)
+
+
+# --- every version of a bar, with the time it was valid --------------------------------
+
+
+def one_per_delivery(rows: DataFrame) -> DataFrame:
+    """One row per (symbol, date, file_mtime): the larger ``file_path``, then the larger ``line_no``."""
+    payload = [c for c in rows.columns if c not in ("symbol", "date", "file_mtime")]
+    best = F.max_by(F.struct(*payload), F.struct("file_path", "line_no")).alias("_row")
+    return rows.groupBy("symbol", "date", "file_mtime").agg(best).select("symbol", "date", "file_mtime", "_row.*")
+
+
+def bar_versions(deliveries: DataFrame) -> DataFrame:
+    """Versions of each bar from its deliveries; one that changes no value opens none.
+
+    ``valid_to`` is when the next version began, NULL for the latest.
+    """
+    by_time = Window.partitionBy("symbol", "date").orderBy("file_mtime")
+    values = F.struct(*BAR_NUMBERS)
+    opens = F.lag(values).over(by_time).isNull() | (F.lag(values).over(by_time) != values)
+    versions = deliveries.withColumn("_opens", opens).filter("_opens").withColumnRenamed("file_mtime", "valid_from")
+    ends = F.lead("valid_from").over(Window.partitionBy("symbol", "date").orderBy("valid_from"))
+    return versions.select("symbol", "date", "valid_from", ends.alias("valid_to"), *BAR_NUMBERS)
+
+
+def merge_bar_history(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Add delivered lines to the history kept in ``table_dir`` and return all versions.
+
+    The table keeps every delivery of a bar, also those that repeat its
+    values: an older file that arrives later may have to come between them.
+    So files may be merged in any order, and again.
+    """
+    _merge_lines(spark, table_dir, lines, one_per_delivery)
+    return read_bar_history(spark, table_dir)
+
+
+def read_bar_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    version = bucketed.latest_version(spark, table_dir)
+    return bar_versions(bucketed.read_buckets(spark, f"{table_dir}/bars", version, MERGED))
+
+
+def bars_known_at(history: DataFrame, when: dt.datetime) -> DataFrame:
+    """The bars as they were known at a time, one per symbol and date."""
+    at = F.lit(when).cast("timestamp_ntz")
+    known = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return history.filter(known).drop("valid_from", "valid_to")
+
+
+def bar_version_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Every version of every daily bar, stored with the time it was valid."""
+    return merge_bar_history(spark, table_dir or session.run_dir(spark, "bar_version_history"), bar_jobs.bar_lines(spark, tables_dir))

@@ -40,6 +40,7 @@ from candlewick.operators.features import MODEL_FEATURES
 from candlewick.operators.shared_fits import Model, fit_together, hard_aucs
 from candlewick.plans.bars import bar_features, forward_label
 from candlewick.sources.bar_files import read_bar_csv
+from candlewick.sources.etf_files import load_etf_lines, read_etf_text_lines
 
 SEED = 42
 TRAIN_RATIO = 0.7
@@ -282,10 +283,19 @@ def train_direction_model(
 def train_from_bar_files(
     spark: SparkSession, path: str, output_dir: str, seed: int = SEED, grid_builder=svm_grid
 ) -> DataFrame:
-    """The whole workflow on bar CSV files under ``path`` (a file, folder or glob)."""
-    feats = features.bar_features(clean_bars(read_bar_csv(spark, path)))
-    rows = M.assemble(feats).withColumn("side", M.split_side(TRAIN_RATIO, seed))
-    return train_on_rows(spark, rows, output_dir, seed, grid_builder)
+    """The whole workflow on bar CSV files under ``path`` (a file, folder with its subfolders, or glob).
+
+    An empty date counts as missing, so cleaning drops its line.  Besides the
+    chosen setting and its metric, the result counts the files, their data
+    lines and the lines left after cleaning.
+    """
+    loaded = read_bar_csv(spark, path)
+    files = F.lit(len(loaded.inputFiles())).cast("bigint")
+    loaded = stored(loaded.withColumn("date", F.nullif("date", F.lit(""))))
+    clean = clean_bars(loaded)
+    counts = [files.alias("n_files"), *(F.lit(df.count()).cast("bigint").alias(n) for n, df in (("n_lines", loaded), ("n_clean", clean)))]
+    rows = M.assemble(features.bar_features(clean)).withColumn("side", M.split_side(TRAIN_RATIO, seed))
+    return train_on_rows(spark, rows, output_dir, seed, grid_builder).select(*counts, "*")
 
 
 def train_forward_direction_model(
@@ -401,6 +411,28 @@ def score_with_saved_model(model_path: str, assembled: DataFrame) -> DataFrame:
     return M.score(svm_model, M.scale_by_own_stddev(assembled)).select(*SCORE_COLUMNS)
 
 
+def score_fund_files(spark: SparkSession, path: str, model_path: str) -> DataFrame:
+    """Whether a saved model holds for funds: its accuracy per fund over the text files under ``path``.
+
+    The usable rows of all funds are scaled together.  A fund with too few
+    lines for the indicators keeps its row, without an accuracy.
+    """
+    funds = stored(load_etf_lines(read_etf_text_lines(spark, path)))
+    rows = stored(M.assemble(features.bar_features(funds)))
+    loaded = funds.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_lines"))
+    if rows.isEmpty():  # nothing to take standard deviations from
+        scored = rows.withColumn("prediction", F.lit(0.0))
+    else:
+        scored = score_with_saved_model(model_path, rows)
+    hits = scored.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count_if(F.col("label") == 1).alias("n_up"),
+        F.count_if(F.col("prediction") == 1.0).alias("n_up_predicted"),
+        F.avg((F.col("label") == F.col("prediction")).cast("int")).alias("accuracy"),
+    )
+    return loaded.join(hits, "symbol", "left").na.fill(0, ["n_scored", "n_up", "n_up_predicted"])
+
+
 def latest_assembled(assembled: DataFrame) -> DataFrame:
     """Each symbol's last assembled row in series order.
 

@@ -82,7 +82,7 @@ def load_bar_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_bar_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of bar CSV files under ``path`` (a file, folder or glob).
+    """Raw lines of bar CSV files under ``path`` (a file, folder with its subfolders, or glob).
 
     The header line of every file is skipped; cells bind by position and
     surplus cells are ignored.  ``file_path`` is the file's URI as Spark
@@ -99,6 +99,7 @@ def read_bar_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("recursiveFileLookup", True)
         .csv(path)
         .select(
             "*",

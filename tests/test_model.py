@@ -18,6 +18,7 @@ from candlewick.operators import model as M
 from candlewick.operators.shared_fits import Model, fit_together, hard_aucs
 from candlewick.plans import training
 from candlewick.sources.bar_files import read_bar_csv
+from candlewick.sources.etf_files import load_etf_lines, read_etf_text_lines
 
 
 def test_assembly_skips_null_and_nan_but_keeps_infinity(spark):
@@ -184,15 +185,42 @@ def test_latest_assembled_row_per_symbol(spark):
 def test_a_folder_of_csv_files_is_enough_to_train_save_and_score(spark):
     folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     day = datetime.date(2020, 1, 1)
-    for symbol, step in (("AA", 37), ("BB", 41)):
+    for symbol, step in (("AA", 37), ("nyse/BB", 41)):
+        os.makedirs(os.path.dirname(os.path.join(folder, symbol)), exist_ok=True)
         with open(os.path.join(folder, f"{symbol}.csv"), "w") as f:
             f.write("Date,Low,Open,Volume,High,Close,Adjusted Close\n")
             for i in range(150):
                 close = 50 + (i * step) % 23
                 date = (day + datetime.timedelta(i)).strftime("%d-%m-%Y")
                 f.write(f"{date},{close - 1},{close},{100 + i % 5},{close + 2},{close},{close}\n")
+            f.write("Date,Low,Open,Volume,High,Close,Adjusted Close\n,1,1,1,1,1,1\n\"\",1,1,1,1,1,1\n")
     r = training.train_from_bar_files(spark, folder, out, grid_builder=_one_setting).first()
+    assert (r["n_files"], r["n_lines"], r["n_clean"]) == (2, 306, 300)
     assert 200 < r["n_train"] + r["n_test"] <= 300
     rows = M.assemble(features.bar_features(cleaning.clean_bars(read_bar_csv(spark, folder))))
     scored = training.score_with_saved_model(os.path.join(out, "svmModel"), rows)
     assert scored.count() == r["n_train"] + r["n_test"]
+
+
+def test_a_saved_model_scores_a_folder_of_fund_files(spark):
+    folder, model = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "svmModel")
+    day = datetime.date(2020, 1, 1)
+    for symbol, days in (("xa", 120), ("xb", 90), ("short", 3)):
+        with open(os.path.join(folder, f"{symbol}.us.txt"), "w") as f:
+            f.write("Date,Open,High,Low,Close,Volume,OpenInt\n")
+            for i in range(days):
+                close = 20 + (i * 7) % 11
+                f.write(f"{day + datetime.timedelta(i)},{close},{close + 1.5},{close - 1},{close},{100 + i % 3},0\n")
+    rows = M.assemble(features.bar_features(load_etf_lines(read_etf_text_lines(spark, folder)))).coalesce(1).cache()
+    scaled = M.scale_by_own_stddev(rows)
+    training.save_svm(M.svm(maxIter=5).fit(scaled), model)
+    judged = M.score(training.load_svm(model), scaled).collect()
+    got = {r["symbol"]: r for r in training.score_fund_files(spark, folder, model).collect()}
+    assert {s: r["n_lines"] for s, r in got.items()} == {"XA": 120, "XB": 90, "SHORT": 3}
+    assert (got["SHORT"]["n_scored"], got["SHORT"]["n_up"], got["SHORT"]["accuracy"]) == (0, 0, None)
+    for symbol in ("XA", "XB"):
+        scored = [r for r in judged if r["symbol"] == symbol]
+        assert got[symbol]["n_scored"] == len(scored) > 50
+        assert got[symbol]["accuracy"] == pytest.approx(sum(r["label"] == r["prediction"] for r in scored) / len(scored))
+    none = training.score_fund_files(spark, os.path.join(folder, "short.us.txt"), model).first()
+    assert (none["n_lines"], none["n_scored"], none["accuracy"]) == (3, 0, None)

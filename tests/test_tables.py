@@ -55,6 +55,36 @@ def test_merge_keeps_latest_delivery_and_is_idempotent(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
+def test_history_gives_the_bars_known_at_any_time(spark):
+    a, b = "/a/nyse/csv/AAA.csv", "/b/amex/csv/AAA.csv"
+    times = [dt.datetime(2026, 1, d) for d in range(1, 6)]
+    deliveries = [
+        [_line(a, times[0], 2, "02-01-2020", 10), _line(a, times[0], 3, "02-01-2020", 11), _line(a, times[0], 4, "bad", 1)],
+        [_line(b, times[1], 2, "02-01-2020", 12), _line(b, times[1], 3, "03-01-2020", 7)],
+        [_line(a, times[2], 2, "02-01-2020", 11), _line(a, times[2], 3, "03-01-2020", 7)],
+        [_line(a, times[3], 2, "02-01-2020", 11), _line(b, times[3], 2, "02-01-2020", 15)],
+    ]
+    history_dir = tempfile.mkdtemp(prefix="history-")
+    for k in (3, 0, 2, 1, 3):  # out of order, one of them twice
+        history = tables.merge_bar_history(spark, history_dir, _lines(spark, deliveries[k]))
+    opened = [(r.date.day, r.valid_from.day, r.valid_to and r.valid_to.day, r.close) for r in history.collect()]
+    assert sorted(opened) == [(2, 1, 2, 11.0), (2, 2, 3, 12.0), (2, 3, 4, 11.0), (2, 4, None, 15.0), (3, 2, None, 7.0)]
+    columns = ["symbol", "date", "low", "open", "volume", "high", "close", "adj_close"]
+    for k, at in enumerate(times[:4]):
+        so_far = _lines(spark, [line for lines in deliveries[: k + 1] for line in lines])
+        merged = tables.latest_per_key(tables.delivered_bars(so_far))
+        known = tables.bars_known_at(history, at)
+        assert sorted(known.select(*columns).collect()) == sorted(merged.select(*columns).collect())
+
+
+def test_history_of_all_files_ends_with_the_merged_bars(spark, sf_small):
+    history = tables.bar_version_history(spark, sf_small)
+    columns = [c for c in history.columns if not c.startswith("valid")]
+    merged = tables.latest_per_key(tables.delivered_bars(spark.read.parquet(f"{sf_small}/bar_lines.parquet"))).select(*columns)
+    latest = history.filter("valid_to IS NULL").select(*columns)
+    assert latest.count() == merged.count() and latest.exceptAll(merged).isEmpty()
+
+
 def test_feature_table_rerun_replaces_content(spark, sf_small):
     out_dir = tempfile.mkdtemp(prefix="ft-")
     a = tables.write_feature_table(spark, sf_small, out_dir)
