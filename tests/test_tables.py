@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,15 @@ def test_bars_that_continue_a_series_read_no_old_bars(spark, monkeypatch):
         assert len(recomputed) == (k == 3)
 
 
+def test_a_delivery_of_new_days_writes_its_tables_at_the_same_time(spark, monkeypatch):
+    """A made-up delivery: each of the three writes waits until all have begun."""
+    begun, write = threading.Barrier(3, timeout=60), bucketed.write_buckets
+    monkeypatch.setattr(refresh.bucketed, "write_buckets", lambda *args: begun.wait() is None or write(*args))
+    lines = [_line("/a/nyse/csv/AAA.csv", T1, n, f"{n:02d}-01-2020", 10 + n) for n in range(2, 9)]
+    final = refresh.refresh_features(spark, tempfile.mkdtemp(prefix="together-"), _lines(spark, lines))
+    assert final.count() == len(lines)
+
+
 def test_exported_files_read_back_equal(spark, sf_small):
     bars = daily_bars(dedupe_prints(spark.read.parquet(os.path.join(sf_small, "trade_prints.parquet"))))
     folder = os.path.join(tempfile.mkdtemp(prefix="export-"), "bars")
