@@ -54,3 +54,10 @@ def test_top_movers_limits_each_date_before_the_shuffle(spark, sf_small):
 
     plan = _plan(reports.top_movers(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_filters_on_clean_bars_do_not_type_cells_again(spark, sf_small):
+    from candlewick.plans import bars
+
+    filters = [line for line in _plan(bars.clean_bars(spark, sf_small)).splitlines() if "Filter" in line and "FileScan" not in line]
+    assert filters and not any("try_cast" in line for line in filters)
