@@ -17,18 +17,16 @@ MOST_SETS = 60
 
 def forecasting_rows(clean: DataFrame) -> DataFrame:
     """Assembled feature rows with the next bar's move as ``label``, the years of the row and of its outcome, and ``gain``."""
-    following = features.with_next_close(clean).where("next_close is not null and date is not null")
+    known = features.bar_features(clean, following=True).where("next_close is not null and date is not null")
     gain = F.when(F.col("close") != 0, (F.col("next_close") - F.col("close")) / F.col("close"))
-    following = following.select(
-        "file_path",
-        "line_no",
-        (F.col("next_close") > F.col("close")).cast("int").alias("label"),
-        F.year("date").alias("year"),
-        F.year("next_date").alias("outcome_year"),
-        gain.alias("gain"),
-    )
-    rows = M.assemble(features.bar_features(clean)).select("file_path", "line_no", "features")
-    return rows.join(following, ["file_path", "line_no"])
+    outcome = {
+        "label": (F.col("next_close") > F.col("close")).cast("int"),
+        "year": F.year("date"),
+        "outcome_year": F.year("next_date"),
+        "gain": gain,
+    }
+    rows = M.assemble(known.withColumns(outcome), carry=("year", "outcome_year", "gain"))
+    return rows.select("file_path", "line_no", "features", *outcome)
 
 
 def backtest(spark: SparkSession, clean: DataFrame) -> DataFrame:

@@ -61,3 +61,9 @@ def test_filters_on_clean_bars_do_not_type_cells_again(spark, sf_small):
 
     filters = [line for line in _plan(bars.clean_bars(spark, sf_small)).splitlines() if "Filter" in line and "FileScan" not in line]
     assert filters and not any("try_cast" in line for line in filters)
+
+
+def test_rows_and_their_outcomes_come_from_one_series_without_a_join(spark, sf_small):
+    from candlewick.plans import backtests, bars
+
+    assert "Join [file_path" not in _plan(backtests.forecasting_rows(bars.clean_bars(spark, sf_small)))
