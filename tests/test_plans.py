@@ -64,6 +64,7 @@ def test_filters_on_clean_bars_do_not_type_cells_again(spark, sf_small):
 
 
 def test_rows_and_their_outcomes_come_from_one_series_without_a_join(spark, sf_small):
-    from candlewick.plans import backtests, bars
+    from candlewick.plans import backtests, bars, training
 
-    assert "Join [file_path" not in _plan(backtests.forecasting_rows(bars.clean_bars(spark, sf_small)))
+    for rows in (backtests.forecasting_rows(bars.clean_bars(spark, sf_small)), training.assembled_forward(spark, sf_small)):
+        assert "Join [file_path" not in _plan(rows)
