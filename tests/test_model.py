@@ -182,6 +182,13 @@ def test_latest_assembled_row_per_symbol(spark):
     assert out == {"A": ("g", 2), "B": ("h", 9)}
 
 
+def test_the_latest_bars_and_their_model_share_one_feature_table(spark, sf_small, monkeypatch):
+    built, whole = [], training.bar_features
+    monkeypatch.setattr(training, "bar_features", lambda *args: built.append(1) or whole(*args))
+    assert training.score_latest_bars(spark, sf_small).count() > 0
+    assert len(built) == 1
+
+
 def test_a_folder_of_csv_files_is_enough_to_train_save_and_score(spark):
     folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     day = datetime.date(2020, 1, 1)
