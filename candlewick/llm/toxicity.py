@@ -37,6 +37,15 @@ def slots_of(text: Column) -> Column:
     return slots(text.cast("binary"))
 
 
+def slots_by_label(rows: DataFrame) -> dict[int, list[np.ndarray]]:
+    """The slots of each text, by ``toxic``.  They stay in arrays: as Python numbers they take nine times the memory."""
+    texts: dict[int, list[np.ndarray]] = {0: [], 1: []}
+    for batch in rows.toArrow().to_batches():
+        for toxic, slots in zip(batch.column("toxic").to_pylist(), batch.column("slots")):
+            texts[toxic].append(slots.values.to_numpy())
+    return texts
+
+
 def _rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
 
@@ -144,8 +153,7 @@ def learn_toxicity(
     toxic = labels.where("toxic = 1").select("doc_id", "toxic")
     positive = text_sample(docs.select("doc_id", "text"), "toxic", n_toxic, toxic)
     anything = text_sample(docs.select("doc_id", "text", F.lit(0).alias("toxic")), "toxic", n_unlabelled)
-    rows = positive.union(anything).select("toxic", slots_of(F.col("text")).alias("slots")).collect()
-    texts = {k: [np.array(r.slots, np.int64) for r in rows if r.toxic == k] for k in (0, 1)}
+    texts = slots_by_label(positive.union(anything).select("toxic", slots_of(F.col("text")).alias("slots")))
     if not texts[1]:
         return ToxicityModel(np.zeros(SLOTS, np.float32), -np.inf)
     if prior is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -14,7 +15,7 @@ from candlewick.llm.language import BREAK, CrossParser, SuffixAutomaton, learn_l
 from candlewick.llm.line_quality import best_labels, learn_line_quality, repeated_words, text_statistics
 from candlewick.llm.ngram_quality import ORDER, WIDE, kneser_ney, ngrams, with_perplexity
 from candlewick.llm.token_lengths import SPLIT, count_tokens
-from candlewick.llm.toxicity import learn_toxicity
+from candlewick.llm.toxicity import learn_toxicity, slots_by_label
 from tests.llm.rows import SCHEMA, documents, sentence
 
 
@@ -63,6 +64,16 @@ def test_languages(docs):
     assert {r.p.lang for r in docs.limit(3).select(learn_languages(docs.limit(0))(F.col("text")).alias("p")).collect()} == {"und"}
 
 
+def test_slots_of_long_texts_come_as_arrays(spark):
+    rows = spark.range(200).selectExpr("cast(id % 2 as int) toxic", "sequence(cast(id as int) + 1000, cast(id as int) + 5999) slots")
+    tracemalloc.start()
+    texts = slots_by_label(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(texts[k]) for k in (0, 1)] == [100, 100] and peak < 12e6  # a million Python numbers take 36 MB
+    assert sorted(t[0] for t in texts[1]) == list(range(1001, 1200, 2)) and all(len(t) == 5000 for t in texts[0])
+
+
 def test_toxic_words_are_learned_from_positive_texts(spark):
     rng = random.Random(6)
     rows = [(k, sentence(rng, "en", 40) + (" nastyword vileword" if k % 5 == 0 else "")) for k in range(600)] + [(900, None), (901, "")]
