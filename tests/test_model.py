@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
-from candlewick.operators import cleaning, features
+from candlewick.operators import cleaning, features, shared_fits
 from candlewick.operators import model as M
 from candlewick.operators.shared_fits import Model, fit_together, hard_aucs
 from candlewick.plans import training
@@ -231,3 +231,21 @@ def test_a_saved_model_scores_a_folder_of_fund_files(spark):
         assert got[symbol]["accuracy"] == pytest.approx(sum(r["label"] == r["prediction"] for r in scored) / len(scored))
     none = training.score_fund_files(spark, os.path.join(folder, "short.us.txt"), model).first()
     assert (none["n_lines"], none["n_scored"], none["accuracy"]) == (3, 0, None)
+
+
+def test_sums_for_many_models_equal_those_of_each_alone():
+    rng = np.random.default_rng(5)
+    x, y, sets = rng.normal(size=(400, 3)), rng.integers(0, 2, 400), rng.integers(0, 8, 400)
+    x[0], sets[0] = np.inf, 0b100  # must spoil set 2 alone
+    lines, widths, members = rng.normal(size=(4, 4)), np.array([3.0, 0.1, 1.0, 0.5]), np.array([0, 0, 1, 2])
+    with np.errstate(invalid="ignore"):
+        sums = shared_fits._hinge_sums(x, y, sets, lines, widths, members)
+    for line, width, member, found in zip(lines[:3], widths, members, sums):
+        mine = sets >> member & 1 == 1
+        own = np.column_stack((x[mine], np.ones(mine.sum()))) * np.where(y[mine] > 0, 1, -1)[:, None]
+        z = 1 - own @ line
+        bent = own[(z > 0) & (z < width)]
+        loss = np.where(z > width, z - width / 2, np.maximum(z, 0) ** 2 / (2 * width)).sum()
+        want = [[loss], -np.clip(z / width, 0, 1) @ own, (bent.T @ bent)[np.triu_indices(4)] / width]
+        assert np.allclose(found, np.concatenate(want))
+    assert not np.isfinite(sums[3]).all()
