@@ -186,11 +186,18 @@ def merge_bar_deliveries(spark: SparkSession, table_dir: str, lines: DataFrame)
     return read_bar_table(spark, table_dir)
 
 
+def touched_buckets(lines: DataFrame) -> DataFrame:
+    """Buckets that the delivered files may change, with their latest ``file_mtime``; only paths and times are read."""
+    files = lines.select("file_path", F.col("file_mtime").cast("timestamp_ntz").alias("mtime")).distinct()
+    named = files.withColumn("symbol", F.trim(bar_jobs.symbol_from_path("file_path"))).where("symbol != ''")
+    return named.groupBy(bucketed.bucket_of(F.col("symbol")).alias("bucket")).agg(F.max("mtime").alias("mtime"))
+
+
 def _merge_lines(spark: SparkSession, table_dir: str, lines: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
     """Store what ``choose`` keeps of the stored and the delivered bars together, bucket by bucket."""
     incoming = delivered_bars(lines).select(*MERGED_COLUMNS, F.col("file_mtime").cast("timestamp_ntz").alias("file_mtime"))
     bucket = bucketed.bucket_of(F.col("symbol"))
-    arrived = incoming.groupBy(bucket.alias("bucket")).agg(F.max("file_mtime").alias("mtime")).collect()
+    arrived = touched_buckets(lines).collect()
     if arrived:
         base = bucketed.latest_version(spark, table_dir)
         buckets, folder = [r.bucket for r in arrived], bucketed.new_folder(base)

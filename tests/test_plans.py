@@ -68,3 +68,18 @@ def test_rows_and_their_outcomes_come_from_one_series_without_a_join(spark, sf_s
 
     for rows in (backtests.forecasting_rows(bars.clean_bars(spark, sf_small)), training.assembled_forward(spark, sf_small)):
         assert "Join [file_path" not in _plan(rows)
+
+
+def test_filters_on_delivered_bars_do_not_cut_paths_again(spark, sf_small):
+    from candlewick.plans import bars, tables
+
+    plan = _plan(tables.delivered_bars(bars.bar_lines(spark, sf_small)))
+    filters = [line for line in plan.splitlines() if "Filter" in line and "FileScan" not in line]
+    assert filters and not any("substring_index" in line for line in filters)
+
+
+def test_a_merge_finds_its_buckets_without_reading_bars(spark, sf_small):
+    from candlewick.plans import bars, tables
+
+    scan = [line for line in _plan(tables.touched_buckets(bars.bar_lines(spark, sf_small))).splitlines() if "FileScan" in line][0]
+    assert "file_mtime" in scan and "close" not in scan
