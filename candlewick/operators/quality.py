@@ -24,12 +24,17 @@ def duplicate_bar_keys(clean: DataFrame) -> DataFrame:
 
     ``identical`` is true when every row of the group has the same six values,
     tested as min == max per column so no set of rows is materialized.
+
+    Nearly every bar is a group of its own, so aggregating before the shuffle
+    would hold a whole file split in memory.  The bars are dealt out first, in
+    parts of bounded size; file and close keep a large group from one task.
     """
     identical = F.lit(True)
     for c in BAR_NUMBERS:
         identical = identical & (F.min(c) == F.max(c))
     return (
-        clean.groupBy("symbol", "date")
+        clean.repartition("symbol", "date", "file_path", "close")
+        .groupBy("symbol", "date")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("file_path").alias("n_files"),

@@ -83,3 +83,11 @@ def test_a_merge_finds_its_buckets_without_reading_bars(spark, sf_small):
 
     scan = [line for line in _plan(tables.touched_buckets(bars.bar_lines(spark, sf_small))).splitlines() if "FileScan" in line][0]
     assert "file_mtime" in scan and "close" not in scan
+
+
+def test_bars_are_dealt_out_before_repeated_keys_are_counted(spark, sf_small):
+    from candlewick.plans import reports
+
+    plan = _plan(reports.duplicate_bar_keys(spark, sf_small)).splitlines()
+    first = max(k for k, line in enumerate(plan) if "Aggregate" in line)
+    assert any("Exchange hashpartitioning(symbol" in line for line in plan[first:])
