@@ -13,7 +13,8 @@ from candlewick.sources.tables import read_table
 
 def trade_moves_from_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trade's move from the latest earlier close; days without a bar file take the close of their trades."""
-    prints = dedupe_prints(read_table(spark, tables_dir, "trade_prints"))
+    # dealt out first, so that no task sorts a whole file split to drop the few replays in it
+    prints = dedupe_prints(read_table(spark, tables_dir, "trade_prints").repartition("print_id"))
     delivered = merged_bars(spark, tables_dir).select("symbol", "date", "close")
     traded = daily_bars(prints).select("symbol", "date", "close").join(delivered, ["symbol", "date"], "left_anti")
     return activity.moves_from_close(prints, delivered.unionByName(traded))

@@ -91,3 +91,12 @@ def test_bars_are_dealt_out_before_repeated_keys_are_counted(spark, sf_small):
     plan = _plan(reports.duplicate_bar_keys(spark, sf_small)).splitlines()
     first = max(k for k, line in enumerate(plan) if "Aggregate" in line)
     assert any("Exchange hashpartitioning(symbol" in line for line in plan[first:])
+
+
+def test_trades_are_dealt_out_before_replays_are_dropped(spark, sf_small):
+    from candlewick.plans import activity
+
+    plan = _plan(activity.trade_moves_from_close(spark, sf_small)).splitlines()
+    scan = next(k for k, line in enumerate(plan) if "FileScan" in line and "print_id" in line)
+    above = next(line for line in reversed(plan[:scan]) if "Exchange" in line or "Aggregate" in line)
+    assert "Exchange hashpartitioning(print_id" in above
