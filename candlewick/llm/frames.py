@@ -19,12 +19,25 @@ def settled(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
 
     This cuts the lineage, lets several later steps reuse the rows, and gives
     the planner their real size, so that it broadcasts them only when small.
+    What was shuffled for them is removed from the executors' disks at once.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path, compression=compression)
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Jobs that run inside have ``name`` set to ``value``."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def short_batches(spark: SparkSession, rows: int = 2_500) -> Iterator[None]:
     """Jobs that run inside send at most ``rows`` rows at a time to Python workers.
@@ -34,12 +47,8 @@ def short_batches(spark: SparkSession, rows: int = 2_500) -> Iterator[None]:
     """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
-    if int(before) <= 0 or int(before) > rows:
-        spark.conf.set(name, str(rows))
-    try:
+    with setting(spark, name, before if 0 < int(before) <= rows else str(rows)):
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def packed(df: DataFrame) -> Column:

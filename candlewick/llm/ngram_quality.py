@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlewick.llm.frames import packed, settled, unpacked
+from candlewick.llm.frames import packed, settled, unit_hash, unpacked
 
 ORDER = 4
 #: Bytes of a character in an n-gram.
 WIDE = 4
 #: Documents are dealt into parts of about this many characters, which share what they look up.
 PART_CHARS = 8_000_000
+#: What a document counts besides its characters when parts are cut.
+ROW_CHARS = 100
 #: Characters whose n-grams are coded together.
 BLOCK_CHARS = 500_000
 
@@ -55,7 +57,7 @@ def dealt(docs: DataFrame) -> DataFrame:
     """``docs`` (``part`` and others) as compressed blocks of rows, so that moving them to their part costs little."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
         for batch in batches:
             part = batch.column("part").to_numpy()
             order = np.argsort(part, kind="stable")
@@ -87,6 +89,13 @@ def by_language(langs: pa.ChunkedArray, texts: pa.ChunkedArray) -> Iterator[tupl
                 yield lang, some, lengths[some], texts.take(pa.array(some)).to_pylist()
 
 
+def language_places(texts: DataFrame) -> DataFrame:
+    """The ``size`` of each language, and the sizes of all languages ``before`` it."""
+    sizes = texts.groupBy("lang").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + F.lit(ROW_CHARS).cast("long")).alias("size"))
+    earlier = Window.orderBy("lang").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+
+
 def ngram_counts(packs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Every n-gram of each part and language, with how often it occurs in trusted texts (``n``, may be 0)."""
 
@@ -173,19 +182,24 @@ def text_bits(packs: DataFrame, bits: DataFrame, row: StructType, text: str) ->
 def judged(docs: DataFrame, labels: DataFrame, slack: float = 2.0, prior_chars: int = 100) -> DataFrame:
     """``docs`` packed as ``row``, with ``perplexity``, ``threshold`` and ``kept``.
 
-    Documents are dealt into parts.  Each part sends every n-gram it holds
-    once, the sharded counts of all parts are joined to them, and the part
-    gets back what its texts look up: nothing that grows with the corpus is
-    held in one place.  Short texts vary by chance, so each text is joined by
-    ``prior_chars`` characters of typical text.
+    Documents are dealt into parts, each of one language as far as possible,
+    since texts of one language share most n-grams.  Each part sends every
+    n-gram it holds once, the sharded counts of all parts are joined to them,
+    and the part gets back what its texts look up: nothing that grows with the
+    corpus is held in one place.  Short texts vary by chance, so each text is
+    joined by ``prior_chars`` characters of typical text.
     """
-    n_parts = max(1, -(-(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS))
-    part = lambda h: F.pmod(h, F.lit(n_parts)).cast("int").alias("part")
     ids = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct()
-    home = part(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id")))
     lang = F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("lang")  # a NULL language is one of its own
+    places = settled(language_places(docs.select(lang, "text")), "language_places")
+    spread = F.when(F.col("doc_id").isNull(), unit_hash(F.col("text"))).otherwise(unit_hash(F.col("doc_id"))).alias("spread")
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        part = F.floor((F.col("before") + F.col("spread") * F.col("size")) / PART_CHARS).cast("int")
+        return rows.join(F.broadcast(places), "lang").select(part.alias("part"), *(c for c in rows.columns if c != "spread"))
 
-    counts = ngram_counts(dealt(docs.select(home, "doc_id", lang, "text")), ids.select(part(F.xxhash64("doc_id")), "doc_id"))
+    trusted = in_parts(docs.select("doc_id", lang, spread)).select("part", "doc_id").join(ids, "doc_id", "left_semi")
+    counts = ngram_counts(dealt(in_parts(docs.select("doc_id", lang, "text", spread))), trusted)
     counts = settled(counts, "ngram_counts")
     model = settled(kneser_ney(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), "ngram_bits")
     if model.where("n > 0").isEmpty():
@@ -194,7 +208,7 @@ def judged(docs: DataFrame, labels: DataFrame, slack: float = 2.0, prior_chars:
     typical = F.coalesce(F.try_divide(F.sum(F.col("n") * F.col("bits")), F.sum("n")), F.avg("bits"))
     typical = settled(model.groupBy("lang").agg(typical.alias("typical")), "typical_bits")
 
-    rows = docs.select(home, packed(docs).alias("row"), "doc_id", lang)
+    rows = in_parts(docs.select(packed(docs).alias("row"), "doc_id", lang, spread))
     wanted = counts.select("part", "lang", "gram").join(model.select("lang", "gram", "bits", "strange"), ["lang", "gram"])
     text = next(c for c in docs.columns if c.lower() == "text")
     rows = text_bits(dealt(rows), wanted, rows.drop("part").schema, text).join(F.broadcast(typical), "lang", "left")

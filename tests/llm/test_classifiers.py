@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import tracemalloc
 from itertools import product
 
@@ -11,6 +12,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from candlewick.llm import ngram_quality
+from candlewick.llm.frames import settled
 from candlewick.llm.language import BREAK, CrossParser, SuffixAutomaton, learn_languages
 from candlewick.llm.line_quality import best_labels, learn_line_quality, repeated_words, text_statistics
 from candlewick.llm.ngram_quality import ORDER, WIDE, kneser_ney, ngrams, with_perplexity
@@ -151,6 +154,31 @@ def test_perplexity_tells_junk_in_a_rare_script(spark):
     assert kept == set(range(401, 520, 2))
 
 
+def test_texts_of_a_language_share_their_parts(spark, monkeypatch):
+    """Each part sends its n-grams once, so parts that mix languages send many more."""
+    stored = {}
+    monkeypatch.setattr(ngram_quality, "PART_CHARS", 4_000)
+    monkeypatch.setattr(ngram_quality, "settled", lambda df, job: stored.setdefault(job, settled(df, job)))
+    rng = random.Random(10)
+    rows = [(k, sentence(rng, ("en", "fr")[k % 2], 60), ("en", "fr")[k % 2]) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert with_perplexity(docs, docs.selectExpr("doc_id", "1 as quality")).count() == 200
+    langs = [r.n for r in stored["ngram_counts"].groupBy("part").agg(F.countDistinct("lang").alias("n")).collect()]
+    assert len(langs) > 5 and sum(n > 1 for n in langs) <= 1
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f and f.endswith(".data")}
+    before = files()
+    rows = settled(spark.range(1000).repartition(3, "id"), "test")
+    for _ in range(50):  # they are removed in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert rows.count() == 1000
+
 
 def test_languages_learn_from_whole_texts_of_any_length(spark):
     """Texts that open with a header in another language, and a language of one long text."""
