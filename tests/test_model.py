@@ -131,6 +131,23 @@ def test_fits_made_together_reach_the_optimum(spark):
         assert auc == pytest.approx((up[y[mine] == 1].mean() + (~up)[y[mine] == 0].mean()) / 2)
 
 
+def test_fits_take_most_steps_on_a_part_of_a_large_table(spark, monkeypatch):
+    """Few passes read all rows, and the optimum is still that of all rows."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 3))
+    y = (x @ [1, -0.5, 2] + rng.normal(size=6000) > 0.2).astype(int)
+    rows = spark.createDataFrame([(v.tolist(), int(c), 1) for v, c in zip(x, y)], "features array<double>, label int, sets long").cache()
+    models = [Model(0, 0.01, True), Model(0, 1.0, False)]
+    read, sums = [], shared_fits._sums
+    monkeypatch.setattr(shared_fits, "_sums", lambda df, *args: read.append(df is rows) or sums(df, *args))
+    alone = fit_together(rows, models, scaled=True)
+    whole, read[:] = sum(read), []
+    monkeypatch.setattr(shared_fits, "FIRST_ROWS", 2000)
+    monkeypatch.setattr(shared_fits, "NEAR_ROWS", 1000)
+    assert np.allclose(fit_together(rows, models, scaled=True), alone, atol=5e-3)
+    assert 2 <= sum(read) < 0.7 * whole
+
+
 def _one_setting(est):
     return ParamGridBuilder().addGrid(est.maxIter, [5]).build()
 
