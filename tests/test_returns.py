@@ -57,3 +57,13 @@ def test_new_days_continue_the_history(spark):
     columns = ("date", "label", *features.MODEL_FEATURES)
     want = features.bar_features(days).filter("line_no >= 35").select(*columns).orderBy("date").collect()
     assert [tuple(r) for r in new.select(*columns).orderBy("date").collect()] == [tuple(r) for r in want]
+
+
+def test_only_traded_symbols_are_continued(spark, monkeypatch):
+    history = spark.sql("SELECT symbol, date'2020-01-01' AS date, 'f' AS file_path, 1 AS line_no, 5D AS close FROM VALUES ('A'), ('B') AS t(symbol)")
+    history = history.withColumns({c: F.col("close") for c in ("low", "open", "volume", "high", "adj_close")})
+    traded = history.filter("symbol = 'A'").withColumn("date", F.date_add("date", 1))
+    given, build = [], features.bar_features
+    monkeypatch.setattr(features, "bar_features", lambda bars: given.append(bars) or build(bars))
+    assert forecasts.continued_features(history, traded).count() == 1
+    assert [r["symbol"] for r in given[0].collect()] == ["A", "A"]
